@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder import tables
+from larder.operators.intervals import overlapping_pairs
 from larder.operators.topk import top_k_per_group
 from larder.session import new_run_dir
 from larder.sources import tables as io
 
 MONEY = "decimal(15,2)"
-ZERO = F.lit(0).cast(MONEY)
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def _t(spark, tables_dir, *names):
@@ -66,7 +68,7 @@ def film_revenue(film: DataFrame, inventory: DataFrame, rental: DataFrame, payme
     out = film.select("film_id", "title").join(per_film, "film_id", "left")
     return out.select(
         "film_id", "title",
-        F.coalesce(F.col("revenue").cast(MONEY), ZERO).alias("revenue"),
+        F.coalesce(F.col("revenue").cast(MONEY), _zero()).alias("revenue"),
         F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
         F.when(F.col("payments") > 0, F.col("revenue").cast("double") / F.col("payments")).alias("avg_payment"),
     )
@@ -88,12 +90,12 @@ def category_revenue(payment, rental, inventory, film_category, category) -> Dat
     rows = F.broadcast(category.select("category_id", "name")).join(per_cat, "category_id", "left")
     rows = rows.select(
         "category_id", "name",
-        F.coalesce(F.col("revenue").cast(MONEY), ZERO).alias("revenue"),
+        F.coalesce(F.col("revenue").cast(MONEY), _zero()).alias("revenue"),
         F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
         F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
     )
     unplaced = per_rental.join(placed_rentals.select("rental_id"), "rental_id", "left_anti").agg(
-        F.coalesce(F.sum("revenue").cast(MONEY), ZERO).alias("revenue"),
+        F.coalesce(F.sum("revenue").cast(MONEY), _zero()).alias("revenue"),
         F.coalesce(F.sum("payments"), F.lit(0)).cast("bigint").alias("payments"),
         F.count("rental_id").cast("bigint").alias("rentals"),
     ).select(F.lit(None).cast("bigint").alias("category_id"), F.lit(None).cast("string").alias("name"),
@@ -169,7 +171,7 @@ def customer_rental_summary(rental, payment) -> DataFrame:
         "customer_id",
         F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
         F.coalesce("unpaid", F.lit(0)).cast("bigint").alias("unpaid"),
-        F.coalesce(F.col("paid").cast(MONEY), ZERO).alias("paid"),
+        F.coalesce(F.col("paid").cast(MONEY), _zero()).alias("paid"),
         F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
         "first_rental", "last_rental")
 
@@ -252,6 +254,12 @@ def film_catalog(film, film_category, category, film_actor, inventory, rental, p
                     "copies", "rentals", "revenue"))
 
 
+def overlapping_copy_rentals(rental: DataFrame) -> DataFrame:
+    """Pairs of rentals of one copy whose periods overlap (open when not returned)."""
+    pairs = overlapping_pairs(rental, "inventory_id", "rental_id", "rental_date", "return_date")
+    return pairs.select("inventory_id", F.col("a").alias("rental_a"), F.col("b").alias("rental_b"))
+
+
 # ---------------------------------------------------------------- entry points
 
 def run_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,6 +322,12 @@ def run_top_actors_per_category(spark, tables_dir):
     return top_actors_per_category(*_t(spark, tables_dir, "category", "film_category", "film_actor", "actor"))
 
 
+def run_overlapping_copy_rentals(spark, tables_dir):
+    from larder.session import checkpoint_root
+    checkpoint_root(spark)
+    return overlapping_copy_rentals(tables.load(spark, tables_dir, "rental"))
+
+
 def run_film_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the gold film catalog table (replacing it) and return it."""
     path = new_run_dir(spark, "gold-film-catalog") + "/film_catalog"
@@ -473,3 +487,10 @@ SELECT f.film_id, f.title, f.rating, f.rental_rate, coalesce(cats.categories, []
 FROM film f LEFT JOIN cats ON cats.film_id = f.film_id LEFT JOIN cast_ ON cast_.film_id = f.film_id
 LEFT JOIN cp ON cp.film_id = f.film_id LEFT JOIN rn ON rn.film_id = f.film_id LEFT JOIN rv ON rv.film_id = f.film_id
 """
+
+OVERLAPPING_COPY_RENTALS_SQL = """
+WITH r AS (SELECT * FROM rental WHERE return_date IS NULL OR return_date >= rental_date)
+SELECT a.inventory_id, a.rental_id AS rental_a, b.rental_id AS rental_b
+FROM r a JOIN r b ON a.inventory_id = b.inventory_id AND a.rental_id < b.rental_id
+WHERE (b.return_date IS NULL OR a.rental_date < b.return_date) AND (a.return_date IS NULL OR b.rental_date < a.return_date)
+"""

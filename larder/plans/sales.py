@@ -321,3 +321,15 @@ DUPLICATE_SALES_LINES_SQL = """
 SELECT CustomerId, PurchaseDate, Product, Price, count(*) AS copies, count(DISTINCT file_name) AS files
 FROM raw_sales GROUP BY CustomerId, PurchaseDate, Product, Price HAVING count(*) >= 2
 """
+
+SALES_BY_STATE_SQL = f"""
+WITH {silver_sales_cte()},
+d AS (SELECT Id, State, row_number() OVER (PARTITION BY Id ORDER BY
+        CAST(regexp_extract(file_name, '(?:^|/)(\\d{{4}}-\\d{{2}}-\\d{{2}})/', 1) AS DATE) DESC NULLS LAST,
+        FirstName DESC NULLS LAST, LastName DESC NULLS LAST, Email DESC NULLS LAST, State DESC NULLS LAST,
+        RegistrationDate DESC NULLS LAST) AS rn FROM raw_customers)
+SELECT d.State AS state, count(*) AS lines, coalesce(sum({finite_sql('s.price')}), 0.0) AS revenue,
+       count(DISTINCT s.client_id) AS customers
+FROM silver s LEFT JOIN (SELECT * FROM d WHERE rn = 1) d ON d.Id = s.client_id
+GROUP BY d.State
+"""
