@@ -79,11 +79,3 @@ def replace_in_place(spark: SparkSession, df: DataFrame, path: str,
     _write(staged, path, "overwrite", partition_by)
     return spark.read.parquet(path)
 
-
-def table_exists_json(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable JSON dataset."""
-    try:
-        spark.read.json(path).schema
-        return True
-    except AnalysisException:
-        return False
