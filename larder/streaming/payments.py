@@ -14,6 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.streaming.sinks import merge_by_key, read_keyed
 
+#: Files per micro-batch unless the caller says otherwise: large batches amortise commit cost.
+MAX_FILES_PER_TRIGGER = 1000
+
 PAYMENT_STREAM_SCHEMA = ("payment_id bigint, customer_id bigint, rental_id bigint, amount decimal(5,2), "
                          "payment_date timestamp_ntz")
 
@@ -29,8 +32,8 @@ def daily_revenue(payments: DataFrame) -> DataFrame:
 
 
 def start_daily_revenue(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
-                        files_per_batch: int = 1) -> StreamingQuery:
-    stream = (spark.readStream.schema(PAYMENT_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+                        files_per_batch: int | None = None) -> StreamingQuery:
+    stream = (spark.readStream.schema(PAYMENT_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_TRIGGER)
               .parquet(source_folder))
     return (daily_revenue(stream).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)

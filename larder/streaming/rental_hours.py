@@ -15,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.streaming.sinks import merge_by_key, read_keyed
 
+#: Files per micro-batch unless the caller says otherwise: large batches amortise commit cost.
+MAX_FILES_PER_TRIGGER = 1000
+
 RENTAL_STREAM_SCHEMA = ("rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, "
                         "return_date timestamp_ntz, last_update timestamp_ntz")
 
@@ -34,9 +37,9 @@ def hourly_counts(rentals: DataFrame) -> DataFrame:
 
 
 def start_hourly_counts(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
-                        files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Stream the Parquet files arriving in ``source_folder`` into the hourly table."""
-    stream = (spark.readStream.schema(RENTAL_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    stream = (spark.readStream.schema(RENTAL_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_TRIGGER)
               .parquet(source_folder))
     writer = (hourly_counts(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
