@@ -5,6 +5,7 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
 from larder.operators.components import connected_components
 from larder.operators.intervals import overlapping_pairs
 from larder.operators.pairs import shared_group_pairs
@@ -67,6 +68,24 @@ def test_shared_group_pairs(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("threshold", [1000, 4, 1])
+def test_shared_group_pairs_with_heavy_groups(spark, threshold):
+    rnd = random.Random(5)
+    rows = [(rnd.randrange(30), rnd.randrange(6)) for _ in range(150)]   # a few large groups
+    rows += [(rnd.randrange(30), 10 + rnd.randrange(20)) for _ in range(60)]  # many small ones
+    groups = {}
+    for item, g in set(rows):
+        groups.setdefault(g, set()).add(item)
+    counts = {}
+    for members in groups.values():
+        for a, b in itertools.combinations(sorted(members), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    want = {k: v for k, v in counts.items() if v >= 2}
+    df = spark.createDataFrame(rows, "item bigint, g bigint")
+    got = {(r.a, r.b): r.shared for r in shared_group_pairs(df, "item", "g", heavy_threshold=threshold).collect()}
+    assert got == want
+
+
 def test_overlapping_intervals(spark):
     rnd = random.Random(11)
     t0 = dt.datetime(2022, 8, 1)
