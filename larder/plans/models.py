@@ -42,23 +42,36 @@ def returned_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame) -
 
 
 def customer_history(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
-    """Per rental: the customer's earlier rentals and returns (late or not) known at its start."""
+    """Per rental: the customer's earlier rentals and returns (late or not) known at its start.
+
+    A running sum over each customer's sequence of rental and return events, computed in two
+    levels so a very active customer is spread over many tasks: totals per (customer, day) and
+    their running sum over days (few rows per customer), then running sums within each
+    (customer, day) offset by the days before.
+    """
     done = returned_rentals(rental, inventory, film)
     returns = done.select("customer_id", F.col("return_date").alias("t"), F.lit(0).alias("kind"),
                           F.lit(None).cast("bigint").alias("rental_id"), F.lit(1).alias("ret"),
                           F.col("late").cast("int").alias("lt"), F.lit(0).alias("rent"))
     starts = rental.select("customer_id", F.col("rental_date").alias("t"), F.lit(1).alias("kind"), "rental_id",
                            F.lit(0).alias("ret"), F.lit(0).alias("lt"), F.lit(1).alias("rent"))
+    events = returns.unionByName(starts).withColumn("day", F.to_date("t"))
+    counters = ["rent", "ret", "lt"]
+    per_day = events.groupBy("customer_id", "day").agg(*[F.sum(c).alias(c) for c in counters])
+    before_day = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("customer_id", "day", *[
+        F.coalesce(F.sum(c).over(before_day), F.lit(0)).alias(f"{c}_before") for c in counters])
     # Returns at the same instant as a rental start count as known; the start itself does not.
-    w = (Window.partitionBy("customer_id").orderBy("t", "kind", "rental_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    events = returns.unionByName(starts)
-    history = events.select(
-        "rental_id", "kind",
-        F.coalesce(F.sum("rent").over(w), F.lit(0)).alias("prior_rentals"),
-        F.coalesce(F.sum("ret").over(w), F.lit(0)).alias("prior_returns"),
-        F.coalesce(F.sum("lt").over(w), F.lit(0)).alias("prior_late"))
-    return history.where(F.col("kind") == 1).drop("kind")
+    within = (Window.partitionBy("customer_id", "day").orderBy("t", "kind", "rental_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = events.select("customer_id", "day", "rental_id", "kind", *[
+        F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"{c}_today") for c in counters])
+    history = local.where(F.col("kind") == 1).join(offsets, ["customer_id", "day"])
+    return history.select(
+        "rental_id",
+        (F.col("rent_before") + F.col("rent_today")).alias("prior_rentals"),
+        (F.col("ret_before") + F.col("ret_today")).alias("prior_returns"),
+        (F.col("lt_before") + F.col("lt_today")).alias("prior_late"))
 
 
 def late_return_features(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:

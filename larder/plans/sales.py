@@ -143,14 +143,19 @@ def _rank_window():
     return Window.orderBy(F.desc("total"), F.asc("client_id"))
 
 
+def _per_client(silver: DataFrame) -> DataFrame:
+    """Lines and finite revenue per client id, combined map-side: one row per id, so a client
+    with a large share of the lines (the house account) is no hot key in the joins after."""
+    return silver.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(finite_or_null("price")).alias("revenue"))
+
+
 def unknown_sales_customers(silver: DataFrame, customers: DataFrame) -> DataFrame:
     known = customers.select(F.col("Id").alias("client_id")).where(F.col("client_id").isNotNull())
     return (
-        silver.where(F.col("client_id").isNotNull())
+        _per_client(silver.where(F.col("client_id").isNotNull()))
         .join(known, "client_id", "left_anti")
-        .groupBy("client_id")
-        .agg(F.count(F.lit(1)).alias("lines"),
-             F.coalesce(F.sum(finite_or_null("price")), F.lit(0.0)).alias("revenue"))
+        .select("client_id", "lines", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
     )
 
 
@@ -176,16 +181,15 @@ def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
 
 
 def sales_by_state(silver: DataFrame, customer_dimension: DataFrame) -> DataFrame:
+    """Lines, finite revenue and distinct customers per latest home state; lines with an
+    unknown or NULL client id fall in the NULL state."""
+    per_client = _per_client(silver)
     states = customer_dimension.select("client_id", "state")
-    # Lines without an id cannot match; keep them out of the join so they do not pile up in
-    # one join task, and add them back to the NULL state.
-    with_id = silver.where(F.col("client_id").isNotNull()).join(states, "client_id", "left")
-    without_id = silver.where(F.col("client_id").isNull()).withColumn("state", F.lit(None).cast("string"))
-    placed = with_id.unionByName(without_id)
+    placed = per_client.join(states, "client_id", "left")
     return placed.groupBy("state").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(finite_or_null("price")), F.lit(0.0)).alias("revenue"),
-        F.count_distinct("client_id").alias("customers"),
+        F.sum("lines").alias("lines"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        F.count("client_id").alias("customers"),
     )
 
 
