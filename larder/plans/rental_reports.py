@@ -76,13 +76,17 @@ def film_revenue(film: DataFrame, inventory: DataFrame, rental: DataFrame, payme
 
 def category_revenue(payment, rental, inventory, film_category, category) -> DataFrame:
     """Placed revenue, payments and rentals per category row (zero when none), plus one row
-    with NULL category for all payments that cannot be placed."""
+    with NULL category for all payments that cannot be placed.
+
+    Payments are summed per rental once and tagged with their film when placed (a rental has
+    one copy, so the left join never multiplies rows); both outputs come from that one result.
+    """
     per_rental = payment.groupBy("rental_id").agg(
         F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments"))
     links = _film_categories(film_category)
-    placed_rentals = _rental_films(rental, inventory).join(links.select("film_id").distinct(), "film_id")
-    placed = per_rental.join(placed_rentals, "rental_id")
-    per_film = placed.groupBy("film_id").agg(
+    placed_rentals = _rental_films(rental, inventory).join(links.select("film_id").distinct(), "film_id", "left_semi")
+    tagged = per_rental.join(placed_rentals, "rental_id", "left")
+    per_film = tagged.where(F.col("film_id").isNotNull()).groupBy("film_id").agg(
         F.sum("revenue").alias("revenue"), F.sum("payments").alias("payments"), F.count(F.lit(1)).alias("rentals"))
     per_cat = (per_film.join(links, "film_id").groupBy("category_id")
                .agg(F.sum("revenue").alias("revenue"), F.sum("payments").alias("payments"),
@@ -94,7 +98,7 @@ def category_revenue(payment, rental, inventory, film_category, category) -> Dat
         F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
         F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
     )
-    unplaced = per_rental.join(placed_rentals.select("rental_id"), "rental_id", "left_anti").agg(
+    unplaced = tagged.where(F.col("film_id").isNull()).agg(
         F.coalesce(F.sum("revenue").cast(MONEY), _zero()).alias("revenue"),
         F.coalesce(F.sum("payments"), F.lit(0)).cast("bigint").alias("payments"),
         F.count("rental_id").cast("bigint").alias("rentals"),
