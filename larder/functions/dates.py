@@ -56,3 +56,8 @@ def date_partition_columns(day) -> list[Column]:
         F.date_format(day, "MM").alias("month"),
         F.date_format(day, "dd").alias("day"),
     ]
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.dates import ntz_literal
+
 
 def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, end: str) -> DataFrame:
     """Pairs ``(key, a, b)`` with ``a < b`` whose intervals ``[start, end)`` overlap.
@@ -26,7 +28,7 @@ def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, en
     latest = iv.agg(F.max("s")).first()[0]
     if latest is None:
         return intervals.sparkSession.createDataFrame([], f"{key} bigint, rental_a bigint, rental_b bigint")
-    cap = F.lit(latest)
+    cap = ntz_literal(latest)
     reach = F.least(F.coalesce(F.col("e"), cap), cap)
     covering = iv.select(
         "k", F.col("id").alias("p_id"), F.col("s").alias("p_s"), F.col("e").alias("p_e"),

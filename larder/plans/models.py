@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder import tables
+from larder.functions.dates import ntz_literal
 from larder.session import new_run_dir
 
 TRAIN_BEFORE = dt.datetime(2022, 12, 1)
@@ -104,7 +105,7 @@ def late_return_pipeline() -> Pipeline:
 
 def train_and_score(features: DataFrame, model_path: str, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
     """Fit on rentals started before ``train_before``, save the model, score the rest."""
-    cut = F.lit(train_before).cast("timestamp_ntz")
+    cut = ntz_literal(train_before)
     model = late_return_pipeline().fit(features.where(F.col("rental_date") < cut))
     model.write().overwrite().save(model_path)
     return score(PipelineModel.load(model_path), features.where(F.col("rental_date") >= cut))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder import tables
+from larder.functions.dates import ntz_literal
 from larder.operators.intervals import overlapping_pairs
 from larder.operators.topk import top_k_per_group
 from larder.session import new_run_dir
@@ -125,7 +126,7 @@ def overdue_rentals(rental, inventory, film, as_of: dt.datetime = dt.datetime(20
     rows = (rental.join(inventory.select("inventory_id", "film_id"), "inventory_id")
             .join(film.select("film_id", "rental_duration"), "film_id"))
     due = F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))
-    end = F.coalesce(F.col("return_date"), F.lit(as_of).cast("timestamp_ntz"))
+    end = F.coalesce(F.col("return_date"), ntz_literal(as_of))
     rows = rows.select("rental_id", "customer_id", "film_id", "rental_date", "return_date",
                        due.alias("due"), end.alias("_end"))
     valid = F.col("return_date").isNull() | (F.col("return_date") >= F.col("rental_date"))
@@ -181,7 +182,7 @@ def customer_rental_summary(rental, payment) -> DataFrame:
 
 
 def copies_out_at(inventory, rental, as_of: dt.datetime = dt.datetime(2022, 10, 15, 12)) -> DataFrame:
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = ntz_literal(as_of)
     open_at = rental.where((F.col("rental_date") <= t) & (F.col("return_date").isNull() | (F.col("return_date") > t)))
     per_copy = open_at.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n"))
     out = (per_copy.join(inventory.select("inventory_id", "store_id"), "inventory_id")

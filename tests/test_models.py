@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from larder import tables
+from larder.functions.dates import ntz_literal
 from larder.plans import models
 from tests.conftest import data_root
 
@@ -15,7 +16,7 @@ def test_late_return_model_quality(spark):
     folder = os.path.join(data_root(), "sf0.01")
     features = models.late_return_features(*tables.load_many(spark, folder, "rental", "inventory", "film"))
     scored = models.run_late_return_model(spark, folder)
-    cut = F.lit(models.TRAIN_BEFORE).cast("timestamp_ntz")
+    cut = ntz_literal(models.TRAIN_BEFORE)
     share = features.where(F.col("rental_date") < cut).agg(F.avg("late")).first()[0]
     j = scored.join(features.select("rental_id", "late", "rental_date"), "rental_id").toPandas()
     assert (j.rental_date >= models.TRAIN_BEFORE).all() and j.p_late.between(0, 1).all()
