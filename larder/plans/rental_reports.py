@@ -259,6 +259,36 @@ def film_catalog(film, film_category, category, film_actor, inventory, rental, p
                     "copies", "rentals", "revenue"))
 
 
+def film_rental_gaps(inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per rented copy: how long it sat on the shelf between a return and its next rental.
+
+    Rentals of a copy are ordered by rental time; a gap is the time from a return to the next
+    rental start when that start is not before the return (overlapping records give none).
+    A window per copy is bounded: a physical copy has at most a few rentals per day.
+    """
+    by_copy = Window.partitionBy("inventory_id").orderBy("rental_date", "rental_id")
+    seq = rental.select("inventory_id", "rental_date", "return_date",
+                        F.lead("rental_date").over(by_copy).alias("next_start"))
+    gap = F.timestamp_diff("MICROSECOND", F.col("return_date"), F.col("next_start")) / F.lit(3_600_000_000.0)
+    seq = seq.withColumn("gap_hours", F.when(F.col("next_start") >= F.col("return_date"), gap))
+    per_copy = seq.groupBy("inventory_id").agg(
+        F.count(F.lit(1)).alias("rentals"), F.count("gap_hours").alias("gaps"),
+        F.avg("gap_hours").alias("avg_gap_hours"), F.max("gap_hours").alias("max_gap_hours"),
+        F.max("return_date").alias("last_return"))
+    return inventory.select("inventory_id", "film_id", "store_id").join(per_copy, "inventory_id")
+
+
+def repeat_film_renters(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Customers who rented the same film (any copy) more than once."""
+    per_copy = rental.groupBy("customer_id", "inventory_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("rental_date").alias("first"), F.max("rental_date").alias("last"))
+    per_film = (per_copy.join(inventory.select("inventory_id", "film_id"), "inventory_id")
+                .groupBy("customer_id", "film_id").agg(
+                    F.sum("n").alias("rentals"), F.min("first").alias("first_rental"),
+                    F.max("last").alias("last_rental")))
+    return per_film.where(F.col("rentals") >= 2)
+
+
 def overlapping_copy_rentals(rental: DataFrame) -> DataFrame:
     """Pairs of rentals of one copy whose periods overlap (open when not returned)."""
     pairs = overlapping_pairs(rental, "inventory_id", "rental_id", "rental_date", "return_date")
@@ -333,6 +363,14 @@ def run_overlapping_copy_rentals(spark, tables_dir):
     return overlapping_copy_rentals(tables.load(spark, tables_dir, "rental"))
 
 
+def run_film_rental_gaps(spark, tables_dir):
+    return film_rental_gaps(*_t(spark, tables_dir, "inventory", "rental"))
+
+
+def run_repeat_film_renters(spark, tables_dir):
+    return repeat_film_renters(*_t(spark, tables_dir, "rental", "inventory"))
+
+
 def run_film_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the gold film catalog table (replacing it) and return it."""
     path = new_run_dir(spark, "gold-film-catalog") + "/film_catalog"
@@ -499,3 +537,21 @@ SELECT a.inventory_id, a.rental_id AS rental_a, b.rental_id AS rental_b
 FROM r a JOIN r b ON a.inventory_id = b.inventory_id AND a.rental_id < b.rental_id
 WHERE (b.return_date IS NULL OR a.rental_date < b.return_date) AND (a.return_date IS NULL OR b.rental_date < a.return_date)
 """
+
+FILM_RENTAL_GAPS_SQL = """
+WITH s AS (SELECT inventory_id, rental_date, return_date,
+                  lead(rental_date) OVER (PARTITION BY inventory_id ORDER BY rental_date, rental_id) AS next_start
+           FROM rental),
+g AS (SELECT *, CASE WHEN next_start >= return_date
+                     THEN date_diff('microsecond', return_date, next_start) / 3600000000.0 END AS gap_hours FROM s),
+c AS (SELECT inventory_id, count(*) AS rentals, count(gap_hours) AS gaps, avg(gap_hours) AS avg_gap_hours,
+             max(gap_hours) AS max_gap_hours, max(return_date) AS last_return FROM g GROUP BY inventory_id)
+SELECT i.inventory_id, i.film_id, i.store_id, c.rentals, c.gaps, c.avg_gap_hours, c.max_gap_hours, c.last_return
+FROM inventory i JOIN c ON c.inventory_id = i.inventory_id
+"""
+
+REPEAT_FILM_RENTERS_SQL = """
+SELECT r.customer_id, i.film_id, count(*) AS rentals, min(r.rental_date) AS first_rental, max(r.rental_date) AS last_rental
+FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,6 +193,23 @@ def sales_by_state(silver: DataFrame, customer_dimension: DataFrame) -> DataFram
     )
 
 
+def store_of_file(file_name) -> Column:
+    """Store name of a landed sales file ``sales/<day>/<store>__sales.csv``; NULL otherwise."""
+    store = F.regexp_extract(F.col(file_name) if isinstance(file_name, str) else file_name,
+                             r"([^/]+)__sales\.csv$", 1)
+    return F.when(store != "", store)
+
+
+def store_daily_sales(raw_sales: DataFrame) -> DataFrame:
+    """Per till store and purchase day: silver lines, finite revenue and distinct customers."""
+    silver = clean_sales(raw_sales, keep=[store_of_file("file_name").alias("store")])
+    return silver.groupBy("store", "purchase_day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(finite_or_null("price")), F.lit(0.0)).alias("revenue"),
+        F.count_distinct("client_id").alias("customers"),
+    )
+
+
 # ---------------------------------------------------------------- entry points
 
 def _raw_sales(spark, tables_dir):
@@ -258,6 +275,10 @@ def run_duplicate_sales_lines(spark, tables_dir):
     return duplicate_sales_lines(_raw_sales(spark, tables_dir))
 
 
+def run_store_daily_sales(spark, tables_dir):
+    return store_daily_sales(_raw_sales(spark, tables_dir))
+
+
 def run_sales_by_state(spark, tables_dir):
     from larder.plans.customers import latest_customers
     dimension = latest_customers(tables.load(spark, tables_dir, "raw_customers"))
@@ -337,3 +358,12 @@ SELECT d.State AS state, count(*) AS lines, coalesce(sum({finite_sql('s.price')}
 FROM silver s LEFT JOIN (SELECT * FROM d WHERE rn = 1) d ON d.Id = s.client_id
 GROUP BY d.State
 """
+
+STORE_DAILY_SALES_SQL = f"""
+WITH {silver_sales_cte()}
+SELECT CASE WHEN regexp_extract(file_name, '([^/]+)__sales\\.csv$', 1) <> ''
+            THEN regexp_extract(file_name, '([^/]+)__sales\\.csv$', 1) END AS store,
+       purchase_day, count(*) AS lines, coalesce(sum({finite_sql('price')}), 0.0) AS revenue,
+       count(DISTINCT client_id) AS customers
+FROM silver GROUP BY 1, 2
+"""
