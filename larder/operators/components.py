@@ -51,7 +51,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     e = e.checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
+        # Converged when the edge set is unchanged: one full join finds any edge on one side only.
+        diff = (nxt.withColumn("_n", F.lit(True)).join(e.withColumn("_o", F.lit(True)), ["u", "v"], "full")
+                .where(F.col("_n").isNull() | F.col("_o").isNull()))
+        if diff.isEmpty():
             e = nxt
             break
         e = nxt

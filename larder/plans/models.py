@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -106,7 +107,12 @@ def late_return_pipeline() -> Pipeline:
 def train_and_score(features: DataFrame, model_path: str, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
     """Fit on rentals started before ``train_before``, save the model, score the rest."""
     cut = ntz_literal(train_before)
-    model = late_return_pipeline().fit(features.where(F.col("rental_date") < cut))
+    # The optimiser passes over the training rows many times: keep them cached meanwhile.
+    training = features.where(F.col("rental_date") < cut).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = late_return_pipeline().fit(training)
+    finally:
+        training.unpersist()
     model.write().overwrite().save(model_path)
     return score(PipelineModel.load(model_path), features.where(F.col("rental_date") >= cut))
 
