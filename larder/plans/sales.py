@@ -94,17 +94,28 @@ def run_dates(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range(max((end - start).days, 0))]
 
 
-def publish_dated_snapshots(dataset: DataFrame, path: str, start: dt.date, end: dt.date) -> None:
+def publish_dated_snapshots(dataset: DataFrame, path: str, start: dt.date, end: dt.date,
+                            fmt: str = "parquet") -> None:
     """Write the whole ``dataset`` once under ``year=/month=/day=`` of each run date in range.
 
     Only the run dates' partitions are replaced; other published dates stay as they are.
+    ``fmt="csv"`` writes headed CSV for text consumers (outer spaces kept; an empty string and
+    NULL both become an empty field); Parquet keeps every value exactly.
     """
     days = run_dates(start, end)
     if not days:
         return
     published = dataset.withColumn("_run", F.explode(F.array(*[F.lit(d) for d in days])))
     published = published.select(*date_partition_columns("_run"), *dataset.columns)
-    io.overwrite_partitions(published, path, ["year", "month", "day"])
+    if fmt == "parquet":
+        io.overwrite_partitions(published, path, ["year", "month", "day"])
+    elif fmt == "csv":
+        (published.hint("rebalance", "year", "month", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("header", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .partitionBy("year", "month", "day").csv(path))
+    else:
+        raise ValueError(f"unsupported snapshot format {fmt!r}")
 
 
 # ---------------------------------------------------------------- reports over silver rows

@@ -170,3 +170,23 @@ def test_avro_staging_round_trip(spark):
     out = api_ingest.stage_pages(spark, api_ingest.landed_pages(r), root + "/stg")
     assert sorted((x.record_no, x.client, x.price) for x in out.collect()) == [(1, "C0", 10), (2, "C1", 10), (3, "C2", 10)]
     assert out.schema["price"].dataType.simpleString() == "int"
+
+
+def test_snapshot_csv_and_json_array_files(spark):
+    import os
+    from larder.sources.files import read_json_array_files, string_schema
+    path = new_run_dir(spark, "t-snap-csv") + "/sales"
+    data = spark.createDataFrame([("1", " x ", "a,b", None)], "CustomerId string, PurchaseDate string, Product string, Price string")
+    sales.publish_dated_snapshots(data, path, dt.date(2022, 8, 1), dt.date(2022, 8, 2), fmt="csv")
+    back = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).schema(
+            "CustomerId string, PurchaseDate string, Product string, Price string, year string, month string, day string").csv(path)
+    assert [tuple(r) for r in back.collect()] == [("1", " x ", "a,b", None, "2022", "08", "01")]
+    folder = new_run_dir(spark, "t-arrays")
+    local = folder.replace("file:", "")
+    with open(os.path.join(local, "sales_2022-08-09_1.json"), "w") as f:
+        f.write('[{"client": "A", "price": 1}, {"client": "B", "price": 2}]')
+    with open(os.path.join(local, "notes.txt"), "w") as f:
+        f.write("ignored")
+    rows = read_json_array_files(spark, folder, string_schema("client", "price")).collect()
+    assert sorted((r.client, r.price) for r in rows) == [("A", "1"), ("B", "2")]
