@@ -1,10 +1,11 @@
 """Rentals per clock hour of rental time from a stream that arrives out of order.
 
-Hourly counts are a streaming aggregation in update mode with no watermark: a record that
-arrives long after its hour was first emitted still updates that hour, and nothing is dropped
-as late.  The state holds one row per hour (bounded by the calendar span, not by the data),
-including the set of customer ids of that hour for the exact distinct count.  Each
-micro-batch's updated hours replace their rows in the result table.
+Counts are a streaming aggregation in update mode with no watermark: a record that arrives
+long after its hour was first emitted still updates that hour, and nothing is dropped as late.
+The state holds running counts per (hour, customer), spread over the state partitions by key,
+so no hour's customers are ever gathered in one place; each micro-batch's updated
+(hour, customer) rows replace theirs in the result table, and reading it sums them per hour
+(the number of rows per hour is the exact number of distinct customers).
 """
 
 from __future__ import annotations
@@ -27,13 +28,21 @@ def hour_start(ts):
     return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
 
 
-def hourly_counts(rentals: DataFrame) -> DataFrame:
-    agg = rentals.groupBy(hour_start(F.col("rental_date")).alias("hour_start")).agg(
+def hourly_customer_counts(rentals: DataFrame) -> DataFrame:
+    """Running rentals and open rentals per (hour, customer)."""
+    return rentals.groupBy(hour_start(F.col("rental_date")).alias("hour_start"), "customer_id").agg(
         F.count(F.lit(1)).alias("rentals"),
-        F.collect_set("customer_id").alias("_customers"),
         F.count_if(F.col("return_date").isNull()).alias("open"),
     )
-    return agg.select("hour_start", "rentals", F.size("_customers").cast("bigint").alias("customers"), "open")
+
+
+def hourly_counts(per_customer: DataFrame) -> DataFrame:
+    """Per hour: rentals, distinct customers and open rentals, from the (hour, customer) rows."""
+    return per_customer.groupBy("hour_start").agg(
+        F.sum("rentals").cast("bigint").alias("rentals"),
+        F.count("customer_id").cast("bigint").alias("customers"),
+        F.sum("open").cast("bigint").alias("open"),
+    )
 
 
 def start_hourly_counts(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
@@ -41,12 +50,12 @@ def start_hourly_counts(spark: SparkSession, source_folder: str, table_path: str
     """Stream the Parquet files arriving in ``source_folder`` into the hourly table."""
     stream = (spark.readStream.schema(RENTAL_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_TRIGGER)
               .parquet(source_folder))
-    writer = (hourly_counts(stream).writeStream.outputMode("update")
+    writer = (hourly_customer_counts(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _id: merge_by_key(df, table_path, ["hour_start"])))
+              .foreachBatch(lambda df, _id: merge_by_key(df, table_path, ["hour_start", "customer_id"])))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_keyed(spark, table_path).select("hour_start", "rentals", "customers", "open")
+    return hourly_counts(read_keyed(spark, table_path)).select("hour_start", "rentals", "customers", "open")
