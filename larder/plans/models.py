@@ -99,7 +99,7 @@ def late_return_pipeline() -> Pipeline:
         StringIndexer(inputCol="rating", outputCol="rating_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["rating_idx"], outputCols=["rating_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=NUMERIC_FEATURES + ["rating_vec"], outputCol="features", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="late", maxIter=50, regParam=0.01,
+        LogisticRegression(featuresCol="features", labelCol="late", maxIter=25, regParam=0.01,
                            standardization=True),
     ])
 
