@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,14 +144,9 @@ def top_customers_by_revenue(silver: DataFrame, k: int = 10) -> DataFrame:
     )
     # Global top-k: each task keeps its own k best rows, the final merge sees k per task.
     top = totals.orderBy(F.desc("total"), F.asc("client_id")).limit(k)
-    return top.select(
-        F.row_number().over(_rank_window()).cast("int").alias("rank"), "client_id", "total", "purchases"
-    )
-
-
-def _rank_window():
-    from pyspark.sql import Window
-    return Window.orderBy(F.desc("total"), F.asc("client_id"))
+    # Ranks over the k rows that remain: a window without partitioning is fine at this size.
+    rank = F.row_number().over(Window.orderBy(F.desc("total"), F.asc("client_id")))
+    return top.select(rank.cast("int").alias("rank"), "client_id", "total", "purchases")
 
 
 def _per_client(silver: DataFrame) -> DataFrame:
