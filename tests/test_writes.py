@@ -190,3 +190,18 @@ def test_snapshot_csv_and_json_array_files(spark):
         f.write("ignored")
     rows = read_json_array_files(spark, folder, string_schema("client", "price")).collect()
     assert sorted((r.client, r.price) for r in rows) == [("A", "1"), ("B", "2")]
+
+
+def test_inferred_dump_types(spark):
+    import os
+    import tempfile
+    from larder.plans.rental_loads import load_rental_dumps
+    root = tempfile.mkdtemp(prefix="larder-dump-")
+    os.makedirs(os.path.join(root, "payment"))
+    with open(os.path.join(root, "payment", "part.csv"), "w") as f:
+        f.write("payment_id,amount,payment_date\n1,4.99,2022-08-01 16:32:10.24456\n2,-1.00,2022-08-02 00:00:00\n")
+    summary = load_rental_dumps(spark, root, os.path.join(root, "out"), names=["payment"]).collect()
+    assert summary[0].rows == 2
+    assert summary[0].schema == "struct<payment_id:int,amount:double,payment_date:timestamp_ntz>"
+    loaded = spark.read.parquet(os.path.join(root, "out", "payment")).orderBy("payment_id").collect()
+    assert loaded[0].payment_date == dt.datetime(2022, 8, 1, 16, 32, 10, 244560)
