@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of input tables and save or show its result.
 
-    spark-submit --py-files larder.zip -m larder <job> <tables_dir> [--output PATH] [--format parquet|csv|json]
+    python -m larder <job> <tables_dir> [--output PATH] [--format parquet|csv|json]
+    spark-submit --py-files larder.zip larder/cli.py <job> <tables_dir> [--output PATH]
     python -m larder --list
 """
 
