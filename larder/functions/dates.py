@@ -15,31 +15,34 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 YMD_PATTERN = r"^\s*(\d{4})-(\d{1,2}|[A-Za-z]{3})-(\d{1,2})\s*$"
+_TRIMMED_YMD = r"^\d{4}-(\d{1,2}|[A-Za-z]{3})-\d{1,2}$"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_ymd_date(text) -> Column:
-    """``DateType`` value of a year-month-day text, NULL when it is not a real calendar day."""
-    text = _col(text)
-    matched = text.rlike(YMD_PATTERN)
-    year = F.regexp_extract(text, YMD_PATTERN, 1)
-    month_text = F.regexp_extract(text, YMD_PATTERN, 2)
-    day = F.regexp_extract(text, YMD_PATTERN, 3)
-    month_number = F.when(
-        month_text.rlike(r"^\d+$"), month_text.cast("int")
-    ).otherwise(
-        F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(month_text)).cast("int")
+def parse_ymd_timestamp(text) -> Column:
+    """Midnight (``timestamp_ntz``) of a year-month-day text, NULL when it is not a real day.
+
+    Per value: one trim, one validating match and one split -- the parts are then numbers
+    handed to ``try_make_timestamp_ntz``, which rejects impossible days.
+    """
+    trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    parts = F.split(trimmed, "-", 3)
+    month_text = F.get(parts, 1)
+    month = F.coalesce(
+        month_text.try_cast("int"),
+        F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(month_text)).cast("int"),
     )
-    canonical = F.format_string("%s-%02d-%02d", year, month_number, day.cast("int"))
-    return F.when(matched & (month_number > 0), F.try_to_date(canonical, "yyyy-MM-dd"))
+    stamp = F.try_make_timestamp_ntz(
+        F.get(parts, 0).try_cast("int"), month, F.get(parts, 2).try_cast("int"), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(trimmed.rlike(_TRIMMED_YMD), stamp)
 
 
-def parse_ymd_timestamp(text) -> Column:
-    """Midnight (``timestamp_ntz``) of :func:`parse_ymd_date`."""
-    return parse_ymd_date(text).cast("timestamp_ntz")
+def parse_ymd_date(text) -> Column:
+    """``DateType`` value of :func:`parse_ymd_timestamp`."""
+    return parse_ymd_timestamp(text).cast("date")
 
 
 def file_day(file_name) -> Column:

@@ -23,17 +23,20 @@ def is_valid_price(text) -> Column:
     return F.coalesce(text.rlike(VALID_PRICE_PATTERN), F.lit(False))
 
 
-def parse_price(text) -> Column:
-    """Double value of a valid price text (NaN and infinities included), NULL otherwise."""
+def parse_price(text, validated: bool = False) -> Column:
+    """Double value of a valid price text (NaN and infinities included), NULL otherwise.
+
+    With ``validated`` the caller has already kept only valid texts, and the check is skipped.
+    """
     text = _col(text)
     core = F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
-    return (
-        F.when(~is_valid_price(text), F.lit(None).cast("double"))
-        .when(core.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(core.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-        .when(core.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
+    value = (
+        F.when(core.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
+        .when(core.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
+        .when(core.isin("-inf", "-infinity"), F.lit(float("-inf")))
         .otherwise(core.try_cast("double"))
     )
+    return value if validated else F.when(is_valid_price(text), value)
 
 
 def price_problem(text) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder import tables
-from larder.functions.dates import date_partition_columns, file_day, parse_ymd_date
+from larder.functions.dates import date_partition_columns, file_day, parse_ymd_date, parse_ymd_timestamp
 from larder.functions.prices import finite_or_null, is_valid_price, parse_price, price_problem
 from larder.plans.sql_snippets import finite_sql, price_sql, silver_sales_cte, valid_price_sql, ymd_date_sql
 from larder.session import new_run_dir
@@ -47,13 +47,14 @@ def load_sales_bronze(spark: SparkSession, sales_folder: str, bronze_path: str)
 
 def clean_sales(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Silver rows of bronze sales lines: valid prices only, parsed dates, renamed columns."""
-    day = parse_ymd_date("PurchaseDate")
+    purchase = parse_ymd_timestamp("PurchaseDate")
+    # The date shares the parsed timestamp: Spark evaluates the common subexpression once.
     return bronze.where(is_valid_price("Price")).select(
         F.col("CustomerId").alias("client_id"),
-        day.cast("timestamp_ntz").alias("purchase_date"),
+        purchase.alias("purchase_date"),
         F.col("Product").alias("product_name"),
-        parse_price("Price").alias("price"),
-        day.alias("purchase_day"),
+        parse_price("Price", validated=True).alias("price"),
+        purchase.cast("date").alias("purchase_day"),
         *(keep or []),
     )
 
