@@ -204,7 +204,7 @@ def store_of_file(file_name) -> Column:
     """Store name of a landed sales file ``sales/<day>/<store>__sales.csv``; NULL otherwise."""
     store = F.regexp_extract(F.col(file_name) if isinstance(file_name, str) else file_name,
                              r"([^/]+)__sales\.csv$", 1)
-    return F.when(store != "", store)
+    return F.nullif(store, F.lit(""))
 
 
 def store_daily_sales(raw_sales: DataFrame) -> DataFrame:
