@@ -213,8 +213,8 @@ def _small_nodes(classes: DataFrame, trees: int, node_size: int, levels: int) ->
         done = small if done is None else done.unionByName(small)
         if last or large.isEmpty():
             return done
-        # Two ways on from the first levels, one from later ones: this bounds the copies of a member.
-        ways = F.explode(F.array(*[F.lit(i) for i in range(2 if level < 2 else 1)]))
+        # Two ways on from the first level, one from later ones: a tree has two copies of a member at most.
+        ways = F.explode(F.array(*[F.lit(i) for i in range(1 if level else 2)]))
         position = F.pmod(F.xxhash64("node", "way"), F.lit(SKETCH)).cast("int")
         members = (large.select("node", "set_key", ways.alias("way")).join(classes.select("set_key", "sketch"), "set_key")
                    .select(F.xxhash64("node", "way", F.get("sketch", position)).alias("node"), "set_key"))
