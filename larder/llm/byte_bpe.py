@@ -177,8 +177,8 @@ def _decode(ranks):
     def run(batches):
         _, by_id = vocabulary(ranks.value)
         for batch in batches:
-            decoded = [b"".join([by_id[i] for i in ids or ()]) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(decoded, pa.binary())], ["id", "data"])
+            decoded = [b"".join([by_id[i] for i in ids or ()]).decode(errors="replace") for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(decoded, pa.string())], ["id", "text"])
     return run
 
 
@@ -209,8 +209,7 @@ def decode(encoded: DataFrame, rank_file: str, id_col: str = "doc_id", ids_col:
     """
     rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
     return rows.mapInArrow(_decode(_ranks(encoded.sparkSession, rank_file)),
-                           f"id {rows.schema['id'].dataType.simpleString()}, data binary").select(
-        F.col("id").alias(id_col), F.decode("data", F.lit("UTF-8")).alias("text"))
+                           f"id {rows.schema['id'].dataType.simpleString()}, text string").withColumnRenamed("id", id_col)
 
 
 def _digests(ranks):

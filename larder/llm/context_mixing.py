@@ -283,7 +283,7 @@ def score(docs: DataFrame, held_out_col: str, id_col: str = "doc_id", text_col:
     weights, costs = _costs(values)
 
     # Words are frequent from the power of two on that leaves no more than FREQUENT_WORDS.
-    level, distinct, least = F.floor(F.log2("n")).cast("int"), 0, 63
+    level, distinct, least = F.floor(F.log2("n")).cast("int"), 0, 62
     by_level = dict(words.groupBy(level.alias("level")).count().collect())
     for at in sorted(by_level, reverse=True):
         if distinct + by_level[at] > FREQUENT_WORDS:

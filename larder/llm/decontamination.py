@@ -44,6 +44,8 @@ def _runs_inside(words: np.ndarray, room: np.ndarray, size: int) -> np.ndarray:
 
 def _winnowed(runs: np.ndarray) -> np.ndarray:
     """Marks every run that is the smallest of a group of GROUP consecutive ones (ties: all)."""
+    if not len(runs):
+        return np.zeros(0, bool)
     most = np.uint64(2**64 - 1)
     padded = np.concatenate([np.full(GROUP - 1, most), runs, np.full(GROUP - 1, most)])
     lowest = np.lib.stride_tricks.sliding_window_view(padded, GROUP).min(axis=1)

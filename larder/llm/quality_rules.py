@@ -138,6 +138,8 @@ def learn(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3, prec
     """
     rules: list[str] = []
     thresholds = _thresholds(labelled)
+    if not any(thresholds.values()):
+        return rules
     rest = labelled
     while len(rules) < max_rules:
         rule: list[str] = []
