@@ -66,16 +66,20 @@ def prefix_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _decisions(texts: list[bytes], code):
-    """Yields (depth, position, slots by order, bit) for all bytes of the texts and their ends.
+    """Yields (depth, positions, slots by order, bit) for all bytes of the texts and their ends.
 
-    Positions count the bytes of each text and one end mark, text after text.
+    Positions count the bytes of each text and one end mark, text after text.  They come with the
+    longest codes first, so those with a decision at some depth are the first ones.
     """
     length, node, bit = code
     pad = bytes([_END]) * max(ORDERS)
     data = np.frombuffer(pad + pad.join([*texts, b""]), np.uint8)
     sizes = np.array([len(t) + 1 for t in texts])
     at = np.arange(sizes.sum()) + np.repeat(len(pad) + np.arange(len(texts)) * (len(pad) - 1), sizes)
+    order = np.argsort(int(length.max()) - length[data[at]].astype(np.uint8), kind="stable")
+    at, position = at[order], order
     symbol = data[at]
+    deeper = len(symbol) - np.cumsum(np.bincount(length[symbol], minlength=int(length.max()) + 1))
     before = {k: data[at - k].astype(np.uint32) for k in range(1, max(ORDERS) + 1)}
     contexts = []
     for order in ORDERS:
@@ -83,18 +87,22 @@ def _decisions(texts: list[bytes], code):
         for k in range(2, order + 1):
             context = context * np.uint32(0x2F0B4C47) + before[k] + np.uint32(k)
         contexts.append(context)
-    position = np.arange(len(symbol))
-    for depth in range(int(length.max())):
-        alive = length[symbol] > depth
-        if not alive.all():
-            position, symbol, contexts = position[alive], symbol[alive], [c[alive] for c in contexts]
-        if not len(position):
+    for depth, count in enumerate(deeper.tolist()):
+        if not count:
             return
-        own = node[depth][symbol]
-        slots = [(context << np.uint32(8) | own) if bits == 16 else
-                 ((context ^ own * np.uint32(0x85EBCA6B)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)
-                 for context, bits in zip(contexts, ORDERS.values(), strict=True)]
-        yield depth, position, slots, bit[depth][symbol]
+        active = symbol[:count]
+        own, spread = node[depth][active], (node[depth] * np.uint32(0x85EBCA6B))[active]
+        slots = []
+        for context, bits in zip(contexts, ORDERS.values(), strict=True):
+            if bits == 16:
+                slot = context[:count] << np.uint32(8)
+                slot |= own
+            else:
+                slot = context[:count] ^ spread
+                slot *= np.uint32(0x9E3779B1)
+                slot >>= np.uint32(32 - bits)
+            slots.append(slot)
+        yield depth, position[:count], slots, bit[depth][active]
 
 
 def _count_words(batches):
@@ -114,16 +122,16 @@ def _count_words(batches):
 def _count_bits(code):
     """Counts of zeros and ones by predictor and slot, as compressed blocks."""
     def run(batches):
-        tables = [np.zeros(2**(bits + 1), np.int32) for bits in ORDERS.values()]
-        for _, texts in text_slices(batches):
-            for _, _, slots, bit in _decisions(texts, code.value):
-                for table, slot in zip(tables, slots, strict=True):
-                    np.add.at(table, slot * np.uint32(2) + bit, 1)
+        tables = [np.zeros(2**(bits + 1), np.int64) for bits in ORDERS.values()]
+        for _, texts in text_slices(batches, limit=4_000_000):
+            found = [[slot * np.uint32(2) + bit for slot in slots] for _, _, slots, bit in _decisions(texts, code.value)]
+            for table, slots in zip(tables, zip(*found, strict=True), strict=True):
+                table += np.bincount(np.concatenate(slots), minlength=len(table))
         for number, table in enumerate(tables):
             for start in range(0, len(table), BLOCK):
                 part = table[start:start + BLOCK]
                 if part.any():
-                    yield _block(number * 1000 + start // BLOCK, part)
+                    yield _block(number * 1000 + start // BLOCK, part.astype(np.int32))
     return run
 
 
@@ -209,16 +217,21 @@ def _score(model):
         code, tables, weights, costs, keys, logs = model.value
         weights, flat = weights.astype(np.float32), costs.ravel()
         width = np.int64(costs.shape[1])
+        offset = weights[:, -1] * np.float32(STEPS) + np.float32(LIMIT * STEPS + 0.5)
+        weights = weights[:, :-1].T.copy().T
         for batch, texts in text_slices(batches):
             sizes = np.array([len(t) + 1 for t in texts])
-            cost = np.zeros(sizes.sum())
+            spent = np.zeros(sizes.sum())
             for depth, position, slots, bit in _decisions(texts, code):
                 gate, odds = _inputs(tables, depth, slots)
-                mixed = weights[:, -1][gate] * np.float32(STEPS)
+                order = position if depth == 0 else order
+                mixed = offset[gate]
                 for i, o in enumerate(odds):
                     mixed += weights[:, i][gate] * o
-                place = np.clip(np.rint(mixed), -LIMIT * STEPS, LIMIT * STEPS).astype(np.int64) + LIMIT * STEPS
-                cost[position] += flat[(gate * width + place) * 2 + bit]
+                np.clip(mixed, 0, 2 * LIMIT * STEPS, out=mixed)
+                spent[:len(mixed)] += flat[(gate * width + mixed.astype(np.int64)) * 2 + bit]
+            cost = np.empty(len(spent))
+            cost[order] = spent
             words, bounds = word_hashes(texts)
             at = np.minimum(np.searchsorted(keys, words), max(len(keys) - 1, 0))
             frequent = keys[at] == words if len(keys) else np.zeros(len(words), bool)
