@@ -36,8 +36,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return to_min.unionByName(centres).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of ``edges``; component = smallest node id in it.
 
     Node ids may be of any orderable type (both columns the same type).  Self-loops are
@@ -49,17 +48,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     e = (edges.where(F.col(src) != F.col(dst))
          .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).distinct())
     e = e.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
         # Converged when the edge set is unchanged: one full join finds any edge on one side only.
         diff = (nxt.withColumn("_n", F.lit(True)).join(e.withColumn("_o", F.lit(True)), ["u", "v"], "full")
                 .where(F.col("_n").isNull() | F.col("_o").isNull()))
         if diff.isEmpty():
-            e = nxt
             break
         e = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # After convergence every non-centre node u has exactly one edge (u, centre).
     parent = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return (nodes.join(parent, "node", "left")

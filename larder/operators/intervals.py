@@ -27,10 +27,11 @@ def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, en
     iv = iv.where(F.col("e").isNull() | (F.col("e") >= F.col("s")))
     latest = iv.agg(F.max("s")).first()[0]
     if latest is None:
-        return intervals.sparkSession.createDataFrame([], f"{key} bigint, rental_a bigint, rental_b bigint")
-    cap = ntz_literal(latest)
-    reach = F.least(F.coalesce(F.col("e"), cap), cap)
-    covering = iv.select(
+        return iv.select(F.col("k").alias(key), F.col("id").alias("a"), F.col("id").alias("b"))
+    # Closed intervals meet others on the days that they cover; open ones meet every later start of
+    # their key, so they are not copied to all days since.
+    reach = F.least(F.col("e"), ntz_literal(latest))
+    covering = iv.where("e is not null").select(
         "k", F.col("id").alias("p_id"), F.col("s").alias("p_s"), F.col("e").alias("p_e"),
         F.explode(F.sequence(F.to_date("s"), F.to_date(reach))).alias("day"))
     probes = iv.select("k", F.col("id").alias("r_id"), F.col("s").alias("r_s"), F.col("e").alias("r_e"),
@@ -38,5 +39,8 @@ def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, en
     earlier = (F.col("p_s") < F.col("r_s")) | ((F.col("p_s") == F.col("r_s")) & (F.col("p_id") < F.col("r_id")))
     overlap = ((F.col("r_e").isNull() | (F.col("p_s") < F.col("r_e")))
                & (F.col("p_e").isNull() | (F.col("r_s") < F.col("p_e"))))
-    pairs = covering.join(probes, ["k", "day"]).where(earlier & overlap)
+    endless = iv.where("e is null").select("k", F.col("id").alias("p_id"), F.col("s").alias("p_s"), F.col("e").alias("p_e"))
+    columns = ["k", "p_id", "r_id"]
+    pairs = (covering.join(probes, ["k", "day"]).where(earlier & overlap).select(columns)
+             .unionByName(endless.join(probes, "k").where(earlier & overlap).select(columns)))
     return pairs.select(F.col("k").alias(key), F.least("p_id", "r_id").alias("a"), F.greatest("p_id", "r_id").alias("b"))

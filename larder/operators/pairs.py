@@ -38,7 +38,9 @@ def shared_group_pairs(memberships: DataFrame, item: str, group: str, min_shared
     heavy_sets = heavy.groupBy("i").agg(F.array_sort(F.collect_list("g")).alias("hs"))
     ha = heavy_sets.select(F.col("i").alias("a"), F.col("hs").alias("ha"))
     hb = heavy_sets.select(F.col("i").alias("b"), F.col("hs").alias("hb"))
-    common = F.coalesce(F.size(F.array_intersect("ha", "hb")), F.lit(0))
+    # Items without heavy groups have no array; the size of a null depends on the session's settings.
+    none = F.array().cast(heavy_sets.schema["hs"].dataType)
+    common = F.size(F.array_intersect(F.coalesce("ha", none), F.coalesce("hb", none)))
     from_light = (light_pairs.join(ha, "a", "left").join(hb, "b", "left")
                   .select("a", "b", (F.col("light") + common).alias("shared")))
 

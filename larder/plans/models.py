@@ -123,7 +123,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def weekly_demand_forecast(rental: DataFrame, inventory: DataFrame, film: DataFrame, alpha: float = 0.5) -> DataFrame:
-    """Next week's expected rentals per film (films with rental history)."""
+    """Next week's expected rentals of every film; films never rented are expected to stay so."""
     day = F.to_date("rental_date")
     monday = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
     weekly = (rental.join(inventory.select("inventory_id", "film_id"), "inventory_id")
@@ -139,11 +139,11 @@ def weekly_demand_forecast(rental: DataFrame, inventory: DataFrame, film: DataFr
         F.max("age").alias("history_weeks"),
         F.sum(F.when(F.col("age") == 0, F.col("n")).otherwise(0)).alias("last_week_rentals"))
     norm = F.lit(1.0) - F.pow(F.lit(1 - alpha), F.col("history_weeks") + 1)
-    return per_film.select(
+    return film.select("film_id").join(per_film, "film_id", "left").select(
         "film_id", F.date_add(F.lit(last_week), 7).alias("week_start"),
-        (F.col("weighted") / norm).alias("forecast"),
-        F.col("last_week_rentals").cast("bigint").alias("last_week_rentals"),
-        (F.col("history_weeks") + 1).cast("int").alias("history_weeks"))
+        F.coalesce(F.col("weighted") / norm, F.lit(0.0)).alias("forecast"),
+        F.coalesce("last_week_rentals", F.lit(0)).cast("bigint").alias("last_week_rentals"),
+        F.coalesce(F.col("history_weeks") + 1, F.lit(0)).cast("int").alias("history_weeks"))
 
 
 # ---------------------------------------------------------------- entry points

@@ -264,10 +264,12 @@ def film_rental_gaps(inventory: DataFrame, rental: DataFrame) -> DataFrame:
 
     Rentals of a copy are ordered by rental time; a gap is the time from a return to the next
     rental start when that start is not before the return (overlapping records give none).
+    A return dated before its own rental is impossible and is ignored.
     A window per copy is bounded: a physical copy has at most a few rentals per day.
     """
     by_copy = Window.partitionBy("inventory_id").orderBy("rental_date", "rental_id")
-    seq = rental.select("inventory_id", "rental_date", "return_date",
+    returned = F.when(F.col("return_date") >= F.col("rental_date"), F.col("return_date"))
+    seq = rental.select("inventory_id", "rental_date", returned.alias("return_date"),
                         F.lead("rental_date").over(by_copy).alias("next_start"))
     gap = F.timestamp_diff("MICROSECOND", F.col("return_date"), F.col("next_start")) / F.lit(3_600_000_000.0)
     seq = seq.withColumn("gap_hours", F.when(F.col("next_start") >= F.col("return_date"), gap))
@@ -539,7 +541,8 @@ WHERE (b.return_date IS NULL OR a.rental_date < b.return_date) AND (a.return_dat
 """
 
 FILM_RENTAL_GAPS_SQL = """
-WITH s AS (SELECT inventory_id, rental_date, return_date,
+WITH s AS (SELECT inventory_id, rental_date,
+                  CASE WHEN return_date >= rental_date THEN return_date END AS return_date,
                   lead(rental_date) OVER (PARTITION BY inventory_id ORDER BY rental_date, rental_id) AS next_start
            FROM rental),
 g AS (SELECT *, CASE WHEN next_start >= return_date

@@ -14,7 +14,7 @@ pages of one day stay in order.  Options:
 * ``url`` -- template with ``{source}``, ``{ds}`` and ``{page}`` (HTTP transport).
 * ``token_env`` -- name of the environment variable holding the API token on the executors,
   sent as the ``Authorization`` header.
-* ``end_status`` (404), ``max_pages`` (10000), ``timeout`` seconds (30).
+* ``end_status`` (404), ``timeout`` seconds (30).  Pages are read until a status other than 200.
 * ``transport`` -- ``http`` (default) or ``file``: ``root`` then holds recorded responses as
   ``<root>/<source>/<ds>/<page>.json`` with an optional ``<page>.status`` file (default 200); a
   missing page file answers the end status.
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 import os
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -83,13 +84,12 @@ class PagedApiReader(DataSourceReader):
     def read(self, partition: _Extract):
         opts = self.options
         end_status = int(opts.get("end_status", 404))
-        max_pages = int(opts.get("max_pages", 10000))
         timeout = float(opts.get("timeout", 30))
         transport = opts.get("transport", "http")
         headers = {}
         if opts.get("token_env"):
             headers["Authorization"] = os.environ[opts["token_env"]]
-        for page in range(1, max_pages + 1):
+        for page in itertools.count(1):
             if transport == "file":
                 status, body = _file_get(opts["root"], partition.source, partition.ds, page, end_status)
             else:
