@@ -122,16 +122,16 @@ def _count_words(batches):
 def _count_bits(code):
     """Counts of zeros and ones by predictor and slot, as compressed blocks."""
     def run(batches):
-        tables = [np.zeros(2**(bits + 1), np.int64) for bits in ORDERS.values()]
-        for _, texts in text_slices(batches, limit=4_000_000):
+        tables = [np.zeros(2**(bits + 1), np.int32) for bits in ORDERS.values()]
+        for _, texts in text_slices(batches):
             found = [[slot * np.uint32(2) + bit for slot in slots] for _, _, slots, bit in _decisions(texts, code.value)]
             for table, slots in zip(tables, zip(*found, strict=True), strict=True):
-                table += np.bincount(np.concatenate(slots), minlength=len(table))
+                np.add(table, np.bincount(np.concatenate(slots), minlength=len(table)), out=table, casting="unsafe")
         for number, table in enumerate(tables):
             for start in range(0, len(table), BLOCK):
                 part = table[start:start + BLOCK]
                 if part.any():
-                    yield _block(number * 1000 + start // BLOCK, part.astype(np.int32))
+                    yield _block(number * 1000 + start // BLOCK, part)
     return run
 
 
