@@ -1,30 +1,49 @@
 """Table writes: create-if-absent, append, replace, replace-in-place and partition overwrite.
 
-A table is a Parquet dataset in a folder.  Replacing a table that the same job reads is done in
-two steps -- the new rows are first written to a staging table in the shared checkpoint folder,
-then copied over the target -- so a failure while computing leaves the old table intact.
+A table is a Parquet dataset in a folder.  A table that the same job reads is replaced in two steps:
+the new version is written whole beside it, in ``<table>__previous``, and then the two folders change
+places.  The old rows stay readable until then, and remain in ``<table>__previous`` until the next
+replacement overwrites them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
-from larder.session import new_run_dir
+from larder.sources.files import plain_path
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, location = _hadoop_path(spark, path)
+    return files.exists(location)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    files, location = _hadoop_path(spark, source)
+    if not files.rename(location, _hadoop_path(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
+    """Whether there is a table at ``path``; a folder that cannot be read as one is an error."""
+    _finish_switch(spark, path.rstrip("/"))
+    if not path_exists(spark, path):
         return False
+    spark.read.parquet(path)
+    return True
 
 
 def create_if_absent(spark: SparkSession, path: str, schema: StructType,
                      partition_by: list[str] | None = None) -> None:
     """Create an empty table with ``schema``; an existing table is left as it is."""
+    _finish_switch(spark, path.rstrip("/"))
     writer = spark.createDataFrame([], schema).write.mode("ignore")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -66,16 +85,58 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     _write(df, path, "overwrite", partition_by, dynamic=True)
 
 
+def clear_partitions(stored: DataFrame, groups: DataFrame, keys: list[str], file_format: str) -> None:
+    """Replace the stored rows of each partition named in ``groups`` by none.
+
+    A dynamic partition overwrite leaves partitions without new rows as they are; this does the rest.
+    ``stored`` must be a plain read of the table.  Partitions that are empty already cost nothing.
+    """
+    folder = F.regexp_replace(plain_path(F.col("_metadata.file_path")), "/[^/]*$", "")
+    stale = stored.select(*keys, folder.alias("_folder")).join(groups, keys, "left_semi").select("_folder").distinct()
+    nothing = stored.drop(*keys).where(F.lit(False))
+    for row in stale.toLocalIterator():
+        nothing.sparkSession.createDataFrame([], nothing.schema).write.mode("overwrite").format(file_format).save(row._folder)
+
+
 def replace_in_place(spark: SparkSession, df: DataFrame, path: str,
                      partition_by: list[str] | None = None) -> DataFrame:
-    """Replace table ``path`` with ``df`` even when ``df`` reads ``path`` itself.
+    """Replace table ``path`` with ``df`` even when ``df`` reads ``path`` itself; returns the new table.
 
-    ``df`` is first written whole to a staging table under the shared checkpoint folder; only
-    then is the target overwritten from the staging copy.  Returns the new table.
+    A failure at any point leaves the old table at ``path``, or, if the process ends between two
+    renames, where the next call finds it and puts it back.
     """
-    staging = new_run_dir(spark, "staging") + "/table"
-    _write(df, staging, "overwrite", None)
-    staged = spark.read.parquet(staging)
-    _write(staged, path, "overwrite", partition_by)
+    path = path.rstrip("/")
+    _finish_switch(spark, path)
+    _write(df, _previous(path), "overwrite", partition_by)
+    _switch(spark, path)
+    spark.catalog.refreshByPath(path)
     return spark.read.parquet(path)
 
+
+def _previous(path: str) -> str:
+    return path + "__previous"
+
+
+def _aside(path: str) -> str:
+    return path + "__switching"
+
+
+def _switch(spark: SparkSession, path: str) -> None:
+    """Let the table and the finished version beside it change places."""
+    replaces = path_exists(spark, path)
+    if replaces:
+        _rename(spark, path, _aside(path))
+    try:
+        _rename(spark, _previous(path), path)
+    except Exception:
+        if replaces:
+            _rename(spark, _aside(path), path)
+        raise
+    if replaces:
+        _rename(spark, _aside(path), _previous(path))
+
+
+def _finish_switch(spark: SparkSession, path: str) -> None:
+    """Put right a switch that ended between two renames."""
+    if path_exists(spark, _aside(path)):
+        _rename(spark, _aside(path), _previous(path) if path_exists(spark, path) else path)

@@ -2,7 +2,7 @@
 
 Payments are de-duplicated by ``payment_id`` in the streaming state (a repeated id counts
 once however late it comes), then summed per calendar day of ``payment_date`` in update mode.
-Each batch's updated days replace their rows in the result table.  The id state grows with the
+Each batch's updated days are appended to the result table, where the latest row of a day counts.  The id state grows with the
 number of payments: on a large cluster configure the RocksDB state store provider.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.streaming.sinks import merge_by_key, read_keyed
+from larder.streaming.sinks import append_batch, read_latest
 
 #: Files per micro-batch unless the caller says otherwise: large batches amortise commit cost.
 MAX_FILES_PER_TRIGGER = 1000
@@ -37,9 +37,9 @@ def start_daily_revenue(spark: SparkSession, source_folder: str, table_path: str
               .parquet(source_folder))
     return (daily_revenue(stream).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, _id: merge_by_key(df, table_path, ["day"]))
+            .foreachBatch(lambda df, batch_id: append_batch(df, batch_id, table_path))
             .trigger(availableNow=True).start())
 
 
 def read_daily_revenue(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_keyed(spark, table_path).select("day", "payments", "revenue", "refunds", "unlinked")
+    return read_latest(spark, table_path, ["day"]).select("day", "payments", "revenue", "refunds", "unlinked")

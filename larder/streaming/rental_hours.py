@@ -4,7 +4,7 @@ Counts are a streaming aggregation in update mode with no watermark: a record th
 long after its hour was first emitted still updates that hour, and nothing is dropped as late.
 The state holds running counts per (hour, customer), spread over the state partitions by key,
 so no hour's customers are ever gathered in one place; each micro-batch's updated
-(hour, customer) rows replace theirs in the result table, and reading it sums them per hour
+(hour, customer) rows are appended to the result table, and reading it sums the latest per hour
 (the number of rows per hour is the exact number of distinct customers).
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.streaming.sinks import merge_by_key, read_keyed
+from larder.streaming.sinks import append_batch, read_latest
 
 #: Files per micro-batch unless the caller says otherwise: large batches amortise commit cost.
 MAX_FILES_PER_TRIGGER = 1000
@@ -52,10 +52,10 @@ def start_hourly_counts(spark: SparkSession, source_folder: str, table_path: str
               .parquet(source_folder))
     writer = (hourly_customer_counts(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _id: merge_by_key(df, table_path, ["hour_start", "customer_id"])))
+              .foreachBatch(lambda df, batch_id: append_batch(df, batch_id, table_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return hourly_counts(read_keyed(spark, table_path)).select("hour_start", "rentals", "customers", "open")
+    return hourly_counts(read_latest(spark, table_path, ["hour_start", "customer_id"])).select("hour_start", "rentals", "customers", "open")

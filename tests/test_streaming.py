@@ -5,10 +5,8 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
-from larder.streaming import payments, rental_hours
-from larder.streaming.sinks import merge_by_key, read_keyed
+from larder.streaming import api_pages, payments, rental_hours
+from larder.streaming.sinks import append_batch, compact, read_latest
 
 
 def _write_chunk(spark, rows, schema, folder, index):
@@ -52,13 +50,46 @@ def test_payment_ids_count_once(spark):
     assert got == [(dt.date(2022, 8, 1), 2, Decimal("3.99"), 1, 1)]
 
 
-def test_keyed_merge_replay_is_idempotent(spark):
+def test_keyed_batches_replay_is_idempotent_and_leaves_earlier_files(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="larder-merge-"), "t")
-    batch1 = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2")], "k bigint, v string")
-    batch2 = spark.createDataFrame([(2, "c"), (3, "d")], "k bigint, v string")
-    merge_by_key(batch1, path, ["k"], buckets=4)
-    merge_by_key(batch2, path, ["k"], buckets=4)
-    once = sorted(tuple(r) for r in read_keyed(spark, path).collect())
-    merge_by_key(batch2, path, ["k"], buckets=4)          # replay after a failure
-    assert sorted(tuple(r) for r in read_keyed(spark, path).collect()) == once == [(1, "a"), (2, "c"), (3, "d")]
-    assert read_keyed(spark, path).where(F.col("k") == 2).count() == 1
+    batch1 = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2"), (None, "n")], "k bigint, v string")
+    batch2 = spark.createDataFrame([(2, "c"), (3, "d"), (None, "m")], "k bigint, v string")
+
+    def files():
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+                for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+
+    def rows():
+        return sorted((tuple(r) for r in read_latest(spark, path, ["k"]).collect()), key=str)
+
+    append_batch(batch1, 0, path)
+    first = files()
+    append_batch(batch2, 1, path)
+    assert first.items() <= files().items()
+    once = rows()
+    append_batch(batch2, 1, path)          # replay after a failure
+    assert rows() == once == [(1, "a"), (2, "c"), (3, "d"), (None, "m")]
+    compact(spark, path, ["k"])
+    assert rows() == once and spark.read.parquet(path).count() == 4
+    append_batch(batch2, 1, path)          # replay after the table was compacted
+    assert rows() == once
+
+
+def test_published_records_stay_until_a_later_attempt_ends(spark):
+    root = tempfile.mkdtemp(prefix="larder-api-stream-")
+    log, out = root + "/log", root + "/staging"
+    # Made-up API responses of one shop and day.
+    sale = '[{"client": "%s", "purchase_date": "2022-08-09", "product": "TV", "price": 5}]'
+    t0 = dt.datetime(2022, 8, 10)
+
+    def publish(batch_id, *responses):
+        rows = [(batch_id * 10 + i, "a", "2022-08-09", page, status, t0 + dt.timedelta(minutes=batch_id, seconds=i), body)
+                for i, (page, status, body) in enumerate(responses)]
+        api_pages.publish_batch(spark.createDataFrame(rows, api_pages.RESPONSE_SCHEMA), batch_id, log, out)
+        return sorted(r.client for r in api_pages.read_published(spark, out).collect())
+
+    assert publish(0, (1, 200, sale % "Ann"), (2, 404, "{}")) == ["Ann"]
+    assert publish(1, (1, 200, sale % "Bob")) == ["Ann"]
+    assert publish(2, (2, 200, sale % "Cy"), (3, 404, "{}")) == ["Bob", "Cy"]
+    assert publish(2, (2, 200, sale % "Cy"), (3, 404, "{}")) == ["Bob", "Cy"]
+    assert publish(3, (1, 500, "{}")) == []

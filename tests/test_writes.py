@@ -55,6 +55,68 @@ def test_replace_in_place_keeps_old_table_on_failure(spark):
     assert sorted(r.x for r in out.collect()) == [10, 20]
 
 
+def test_failed_switch_keeps_the_old_table(spark, monkeypatch):
+    path = new_run_dir(spark, "t-switch") + "/t"
+    old, new = spark.range(2), spark.range(5, 8)
+    io.replace_in_place(spark, old, path)
+    rename = io._rename
+
+    def failing(session, source, target):
+        if target == path and source.endswith("__previous"):
+            raise OSError("storage is away")
+        rename(session, source, target)
+
+    monkeypatch.setattr(io, "_rename", failing)
+    with pytest.raises(OSError):
+        io.replace_in_place(spark, new, path)
+    monkeypatch.undo()
+    assert spark.read.parquet(path).count() == 2
+    rename(spark, path, path + "__switching")            # as if the process had ended here
+    assert io.table_exists(spark, path) and spark.read.parquet(path).count() == 2
+    assert io.replace_in_place(spark, new, path).count() == 3
+    assert spark.read.parquet(path + "__previous").count() == 2
+
+
+def test_unreadable_table_is_not_an_absent_one(spark):
+    import os
+    folder = new_run_dir(spark, "t-broken").replace("file:", "")
+    assert not io.table_exists(spark, folder + "/absent")
+    os.makedirs(folder + "/broken")
+    with pytest.raises(Exception):
+        io.table_exists(spark, folder + "/broken")
+
+
+def _dump(spark, *rows):
+    return spark.createDataFrame([(i, "Ann", "Lee", "a@x", "2022-01-05", state, f"customers/{day}/dump.csv")
+                                  for i, day, state in rows],
+                                 "Id string, FirstName string, LastName string, Email string, RegistrationDate string, "
+                                 "State string, file_name string")
+
+
+def test_customer_dumps_merge_day_by_day(spark):
+    root = new_run_dir(spark, "t-days")
+    days = [_dump(spark, ("1", "2022-08-01", "Iowa"), ("2", "2022-08-01", None)),
+            _dump(spark, ("1", "2022-08-02", "Utah"), ("3", "2022-08-02", "Ohio")),
+            _dump(spark, ("1", "2022-08-03", "Iowa"), ("2", "2022-08-03", None))]
+    d = [None, *(dt.date(2022, 8, n) for n in (1, 2, 3))]
+    after_two = [("1", "Iowa", d[1], d[2], False), ("1", "Utah", d[2], None, True),
+                 ("2", None, d[1], None, True), ("3", "Ohio", d[2], None, True)]
+    after_three = [after_two[0], ("1", "Utah", d[2], d[3], False), ("1", "Iowa", d[3], None, True), *after_two[2:]]
+
+    def merge(dump):
+        latest = customers.upsert_customer_dumps(spark, dump, root + "/latest")
+        history = customers.merge_state_dumps(spark, dump, root + "/history")
+        return (sorted((r.client_id, r.state, r.updated_on) for r in latest.collect()),
+                sorted((tuple(r) for r in history.collect()), key=lambda r: (r[0], r[2])))
+
+    merge(days[0])
+    assert merge(days[1]) == ([("1", "Utah", d[2]), ("2", None, d[1]), ("3", "Ohio", d[2])], after_two)
+    assert merge(days[1])[1] == after_two
+    expected = ([("1", "Iowa", d[3]), ("2", None, d[3]), ("3", "Ohio", d[2])], after_three)
+    assert merge(days[2]) == expected
+    assert merge(days[1]) == merge(days[0]) == expected
+
+
 def test_profile_overwrite_and_gold_multiplicity(spark):
     cust = spark.createDataFrame(
         [("1", "Ann", "Lee", "a@x", None, "S1"), ("2", "Bob", "Ray", "b@x", None, "S2"),
@@ -145,6 +207,29 @@ def test_rerun_with_shorter_extract_leaves_no_stale_pages(spark):
                                root + "/raw", root + "/stg").count() == 0
 
 
+def test_reruns_replace_whole_extracts_of_their_own_shop(spark):
+    root = new_run_dir(spark, "t-reruns")
+    day = "2022-08-09"
+
+    def run(*rows):
+        api_ingest.backfill(spark, _responses(spark, [(s, day, *rest) for s, *rest in rows]), dt.date(2022, 8, 9),
+                            dt.date(2022, 8, 10), root + "/raw", root + "/stg")
+        return ([sorted((r.source, r.page) for r in rows.collect()) for rows in
+                 (api_ingest.read_raw_pages(spark, root + "/raw"), api_ingest.read_staging(spark, root + "/stg"),
+                  api_ingest.read_quarantine(spark, root + "/stg"))])
+
+    bad = _body(1, price="ten")
+    pages = [("a b", p, 200, _body(1)) for p in (1, 2, 3)]
+    three = [("a b", 1), ("a b", 2), ("a b", 3)]
+    assert run(*pages, ("a b", 4, 404, "{}")) == [three, three, []]
+    assert run(("c", 1, 200, bad), ("c", 2, 404, "{}")) == [three, three, [("c", 1)]]
+    # The first shop's next extract breaks the schema: its earlier pages and records stay.
+    assert run(("a b", 1, 200, bad), ("a b", 2, 404, "{}")) == [three, three, [("a b", 1), ("c", 1)]]
+    assert run(("c", 1, 200, _body(1)), ("c", 2, 404, "{}")) == [[*three, ("c", 1)], [*three, ("c", 1)], [("a b", 1)]]
+    assert run(("a b", 1, 404, "{}")) == [[("c", 1)], [("c", 1)], []]
+    assert run(("c", 1, 500, "{}")) == [[("c", 1)], [("c", 1)], []]
+
+
 def test_schema_check_reasons_and_rejected_extract(spark):
     records = [{"client": "A", "purchase_date": "d", "product": "p", "price": 1},
                {"purchase_date": "d", "product": "p", "price": 1},
