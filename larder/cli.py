@@ -10,13 +10,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from larder.plans import api_ingest, approximations, customers, models, networks, rental_reports, rentals, sales
+from larder.plans import api_ingest, approximations, customers, gold_sales, models, networks, rental_reports, rental_stock, rentals, sales
 
 
 def jobs() -> dict:
     """Every job that runs from a folder of input tables, by name."""
     found = {}
-    for module in (sales, customers, api_ingest, rentals, rental_reports, networks, approximations, models):
+    for module in (sales, customers, gold_sales, api_ingest, rentals, rental_reports, rental_stock, networks, approximations, models):
         for attr in dir(module):
             if attr.startswith("run_"):
                 found[attr[4:]] = getattr(module, attr)

@@ -122,18 +122,23 @@ def monthly_category_revenue(payment, rental, inventory, film_category, category
                     F.col("payments").cast("bigint").alias("payments")))
 
 
-def overdue_rentals(rental, inventory, film, as_of: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
-    rows = (rental.join(inventory.select("inventory_id", "film_id"), "inventory_id")
+def late_rentals(rental, inventory, film, as_of: dt.datetime) -> DataFrame:
+    """Rentals that came back after their due time or are still out past it, with their store."""
+    rows = (rental.join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
             .join(film.select("film_id", "rental_duration"), "film_id"))
     due = F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))
     end = F.coalesce(F.col("return_date"), ntz_literal(as_of))
-    rows = rows.select("rental_id", "customer_id", "film_id", "rental_date", "return_date",
+    rows = rows.select("rental_id", "customer_id", "film_id", "store_id", "rental_date", "return_date",
                        due.alias("due"), end.alias("_end"))
     valid = F.col("return_date").isNull() | (F.col("return_date") >= F.col("rental_date"))
     late_micros = F.timestamp_diff("MICROSECOND", F.col("due"), F.col("_end"))
     return (rows.where(valid & (F.col("_end") > F.col("due")))
-            .select("rental_id", "customer_id", "film_id", "due", "return_date",
-                    F.floor(late_micros / F.lit(86_400_000_000)).cast("int").alias("days_late")))
+            .withColumn("days_late", F.floor(late_micros / F.lit(86_400_000_000)).cast("int")).drop("_end"))
+
+
+def overdue_rentals(rental, inventory, film, as_of: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
+    return late_rentals(rental, inventory, film, as_of).select(
+        "rental_id", "customer_id", "film_id", "due", "return_date", "days_late")
 
 
 def unpaid_rentals(rental, payment, inventory) -> DataFrame:
