@@ -9,14 +9,16 @@ compared, then the promising members' full shingle sets, and only links that hol
 sets are kept.  Connected components of the links are the groups.
 
 Two sets at the similarity limit of 0.8 meet in a given tree with a chance of about 0.8, hence in
-one of the ten trees with a chance above 0.999999 when their nodes are small.  A node that stays
-large after the last level holds members that agree in many tokens; it is dealt into blocks that
-share a set of hubs, so no task ever receives more than one block.
+one of the ten trees with a chance above 0.999999 when their nodes are small.  A node that keeps over half of the members of the node above it is not divided further,
+as its members agree in many tokens.  It is dealt into blocks that share a set of hubs, which joins
+most members of a large group; then every pair of blocks that still holds members of different
+components is compared in a task of its own, so all members of the node meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +118,7 @@ def _cut(table: pa.Table, cuts: list[int]) -> Iterator[pa.Table]:
 
 
 def _promising(percent: int):
-    """Members of a node whose sketch comes near the limit with another member's."""
+    """Members of a node whose sketch comes near the limit with that of a member of another component."""
     least = int((percent / 100 - MARGIN) * SKETCH)
 
     def run(batches):
@@ -130,7 +132,8 @@ def _promising(percent: int):
             equal = np.zeros((m, m), np.uint8)
             for column in sketch.T:
                 equal += column[:, None] == column[None, :]
-            np.fill_diagonal(equal, 0)
+            component = table.column("component").to_numpy()
+            equal[component[:, None] == component[None, :]] = 0
             near = np.flatnonzero(equal.max(axis=1) >= least)
             if len(near):
                 node, member = table.column("node")[0].as_py(), table.column("set_key").to_pylist()
@@ -191,38 +194,71 @@ def _links(percent: int):
     return run
 
 
-def _small_nodes(classes: DataFrame, trees: int, node_size: int, levels: int) -> DataFrame:
-    """(node, set_key) of every node with company, none of more than about ``node_size``."""
+def _divided(classes: DataFrame, trees: int, node_size: int) -> tuple[DataFrame, DataFrame]:
+    """(node, set_key, size) of the nodes of at most ``node_size`` members, and of larger ones whose members are alike."""
     members = classes.select("set_key", F.posexplode(F.slice("sketch", 1, trees)).alias("tree", "token")).select(
-        F.xxhash64("tree", "token").alias("node"), "set_key")
-    done = None
-    for level in range(levels + 1):
+        F.xxhash64("tree", "token").alias("node"), "set_key", F.array("tree").alias("path"), F.lit(2**62).alias("above"))
+    small, alike = [], []
+    while True:
         sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         members = staged(members.join(sizes, "node"), "near-duplicate-nodes")
-        small, large = members.where(F.col("size") <= node_size), members.where(F.col("size") > node_size)
-        last = level == levels
-        if last:
-            # Still together after all levels: blocks of node_size members, and hubs in every block.
-            blocks = F.ceil(F.col("size") / node_size)
-            place = F.pmod(F.xxhash64("set_key", "node"), F.col("size"))
-            large = large.withColumn("block", F.explode(
-                F.when(place < 32, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(place, blocks)))))
-            small = small.select("node", "set_key").unionByName(
-                large.select(F.xxhash64("node", "block").alias("node"), "set_key"))
-        small = small.select("node", "set_key")
-        done = small if done is None else done.unionByName(small)
-        if last or large.isEmpty():
-            return done
-        # Two ways on from the first level, one from later ones: a tree has two copies of a member at most.
-        ways = F.explode(F.array(*[F.lit(i) for i in range(1 if level else 2)]))
-        position = F.pmod(F.xxhash64("node", "way"), F.lit(SKETCH)).cast("int")
-        members = (large.select("node", "set_key", ways.alias("way")).join(classes.select("set_key", "sketch"), "set_key")
-                   .select(F.xxhash64("node", "way", F.get("sketch", position)).alias("node"), "set_key"))
-    return done
+        large, stays = F.col("size") > node_size, F.col("size") > F.col("above") / 2
+        small.append(members.where(~large).select("node", "set_key", "size"))
+        alike.append(members.where(large & stays).select("node", "set_key", "size"))
+        members = members.where(large & ~stays)
+        if members.isEmpty():
+            return reduce(DataFrame.unionByName, small), reduce(DataFrame.unionByName, alike)
+        # Two ways on from the first level, one from later ones, each by a token that the path has not used.
+        ways = F.array(*[F.lit(i) for i in range(1 if len(small) > 1 else 2)])
+        unused = F.array_except(F.sequence(F.lit(0), F.lit(SKETCH - 1)), "path")
+        place = F.pmod(F.pmod(F.xxhash64("node"), F.size("unused")) + F.col("way") * F.ceil(F.size("unused") / 2), F.size("unused"))
+        members = (members.select("node", "set_key", "path", "size", unused.alias("unused"), F.explode(ways).alias("way"))
+                   .withColumn("position", F.get("unused", place.cast("int")))
+                   .join(classes.select("set_key", "sketch"), "set_key")
+                   .select(F.xxhash64("node", "way", F.get("sketch", "position")).alias("node"), "set_key",
+                           F.array_append("path", F.col("position")).alias("path"), F.col("size").alias("above")))
+
+
+def _with_hubs(alike: DataFrame, node_size: int) -> DataFrame:
+    """Large nodes in blocks of about ``node_size`` members, with about 32 hubs in every block."""
+    blocks = F.ceil(F.col("size") / node_size)
+    place = F.pmod(F.xxhash64("set_key", "node"), F.col("size"))
+    block = F.explode(F.when(place < 32, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(place, blocks))))
+    return alike.withColumn("block", block).select(F.xxhash64("node", "block").alias("node"), "set_key")
+
+
+def _block_pairs(alike: DataFrame, groups: DataFrame, node_size: int) -> DataFrame:
+    """Pairs of blocks in which all members of a large node meet that are not in one component yet.
+
+    The largest component of a node has blocks of its own, which need not meet each other.
+    """
+    held = alike.join(groups, "set_key", "left").withColumn("component", F.xxhash64(F.coalesce("component", "set_key")))
+    largest = (held.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("node").agg(F.max(F.struct("n", "component")).alias("largest")))
+    first, rest = F.ceil(F.col("largest.n") / node_size), F.ceil((F.col("size") - F.col("largest.n")) / node_size)
+    own, place = F.col("component") == F.col("largest.component"), F.xxhash64("set_key", "node")
+    return (held.join(largest, "node").where(F.col("size") > F.col("largest.n"))
+            .select("node", "set_key", "component", own.alias("own"), first.alias("first"), (first + rest - 1).alias("last"),
+                    F.when(own, F.pmod(place, first)).otherwise(first + F.pmod(place, rest)).alias("block"))
+            .withColumn("other", F.explode(F.sequence(F.when(F.col("own"), F.col("first")).otherwise(F.lit(0).cast("long")), "last")))
+            .where("other != block")
+            .select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "set_key", "component"))
+
+
+def _compared(rows: DataFrame, classes: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (src, dst) between the members of each node that hold on the full shingle sets."""
+    near = staged(members.join(classes.select("set_key", "sketch"), "set_key")
+                  .repartition("node").sortWithinPartitions("node")
+                  .mapInArrow(_promising(percent), "node long, set_key binary"), "near-duplicate-candidates")
+    wanted = near.select("set_key").distinct().join(classes, "set_key").select(F.col("first_id").alias("wanted"))
+    sets = (rows.join(wanted.distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
+            .mapInArrow(_full_sets(shingle), "set_key binary, shingles binary").dropDuplicates(["set_key"]))
+    return staged(near.join(sets, "set_key").repartition("node").sortWithinPartitions("node")
+                  .mapInArrow(_links(percent), "src binary, dst binary").distinct(), "near-duplicate-links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
-                    percent: int = 80, trees: int = 10, node_size: int = 1000, levels: int = 5) -> DataFrame:
+                    percent: int = 80, trees: int = 10, node_size: int = 1000) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles``, ``component_id``, ``kept``.
 
     Words are runs without ASCII white space, A-Z lower-cased; a document is its set of
@@ -241,17 +277,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = staged(described.where("set_key is not null").groupBy("set_key").agg(
         F.min("id").alias("first_id"), F.first("sketch").alias("sketch")), "near-duplicate-classes")
 
-    members = _small_nodes(classes, trees, node_size, levels)
-    near = staged(members.join(classes.select("set_key", "sketch"), "set_key")
-                  .repartition("node").sortWithinPartitions("node")
-                  .mapInArrow(_promising(percent), "node long, set_key binary"), "near-duplicate-candidates")
-    wanted = near.select("set_key").distinct().join(classes, "set_key").select(F.col("first_id").alias("wanted"))
-    sets = (rows.join(wanted.distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-            .mapInArrow(_full_sets(shingle), "set_key binary, shingles binary").dropDuplicates(["set_key"]))
-    links = staged(near.join(sets, "set_key").repartition("node").sortWithinPartitions("node")
-                   .mapInArrow(_links(percent), "src binary, dst binary").distinct(), "near-duplicate-links")
-
-    groups = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("root"))
+    small, alike = _divided(classes, trees, node_size)
+    members = small.select("node", "set_key").unionByName(_with_hubs(alike, node_size)).withColumn("component", F.xxhash64("set_key"))
+    groups = connected_components(_compared(rows, classes, members, shingle, percent)).withColumnRenamed("node", "set_key")
+    if not alike.isEmpty():
+        pairs = staged(_block_pairs(alike, groups, node_size), "near-duplicate-block-pairs")
+        if not pairs.isEmpty():
+            links = _compared(rows, classes, pairs, shingle, percent)
+            groups = connected_components(links.unionByName(groups.select(F.col("set_key").alias("src"), F.col("component").alias("dst")))
+                                          ).withColumnRenamed("node", "set_key")
+    groups = groups.withColumnRenamed("component", "root")
     rooted = classes.select("set_key", "first_id").join(groups, "set_key", "left").withColumn(
         "root", F.coalesce("root", "set_key"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

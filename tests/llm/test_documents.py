@@ -66,6 +66,18 @@ def test_near_duplicates_of_repeated_and_no_rows(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_of_one_original_are_one_group(spark):
+    """Each variant is near the original (0.9) but hardly any other variant (0.82)."""
+    words = [f"w{i}" for i in range(100)]
+    texts = []
+    for i in range(3000):
+        changed = {(i * k + i // 100 + k) % 100 for k in (1, 7, 13, 29, 41)} if i != 1500 else ()
+        texts.append((i, " ".join(f"v{i}x{j}" if j in changed else w for j, w in enumerate(words))))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, shingle=1, percent=85, node_size=300)
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_contamination_equals_brute_force(spark, docs, none):
     items = {1: " ".join(WORDS[5:25]), 2: "SHORT text", 3: None, 4: "", 5: " ".join(WORDS[30:41]), 6: "nowhere to be found"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
