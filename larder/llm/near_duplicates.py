@@ -8,8 +8,9 @@ by the node's own path, so similar sets stay together while others part (Christi
 compared, then the promising members' full shingle sets, and only links that hold on the full
 sets are kept.  Connected components of the links are the groups.
 
-Two sets at the similarity limit of 0.8 meet in a given tree with a chance of about 0.8, hence in
-one of the ten trees with a chance above 0.999999 when their nodes are small.  A node that keeps over half of the members of the node above it is not divided further,
+Every large node has two ways on, so two sets at the similarity limit of 0.8 meet in a given tree
+with a chance of about 0.75 at any node size, hence in one of the ten trees with a chance of about
+0.999999.  A node that keeps over half of the members of the node above it is not divided further,
 as its members agree in many tokens.  It is dealt into blocks that share a set of hubs, which joins
 most members of a large group; then every pair of blocks that still holds members of different
 components is compared in a task of its own, so all members of the node meet.
@@ -208,11 +209,10 @@ def _divided(classes: DataFrame, trees: int, node_size: int) -> tuple[DataFrame,
         members = members.where(large & ~stays)
         if members.isEmpty():
             return reduce(DataFrame.unionByName, small), reduce(DataFrame.unionByName, alike)
-        # Two ways on from the first level, one from later ones, each by a token that the path has not used.
-        ways = F.array(*[F.lit(i) for i in range(1 if len(small) > 1 else 2)])
+        # Two ways on, each by a token that the path has not used.
         unused = F.array_except(F.sequence(F.lit(0), F.lit(SKETCH - 1)), "path")
         place = F.pmod(F.pmod(F.xxhash64("node"), F.size("unused")) + F.col("way") * F.ceil(F.size("unused") / 2), F.size("unused"))
-        members = (members.select("node", "set_key", "path", "size", unused.alias("unused"), F.explode(ways).alias("way"))
+        members = (members.select("node", "set_key", "path", "size", unused.alias("unused"), F.explode(F.array(F.lit(0), F.lit(1))).alias("way"))
                    .withColumn("position", F.get("unused", place.cast("int")))
                    .join(classes.select("set_key", "sketch"), "set_key")
                    .select(F.xxhash64("node", "way", F.get("sketch", "position")).alias("node"), "set_key",

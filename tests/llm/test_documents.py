@@ -78,6 +78,14 @@ def test_near_duplicates_of_one_original_are_one_group(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_near_duplicates_at_the_limit_meet_in_large_nodes(spark):
+    """With nodes of one member, every pair takes the way of large nodes."""
+    texts = [(2 * i + k, " ".join(f"p{i}w{j + 4 * k}" for j in range(36))) for i in range(5000) for k in (0, 1)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, shingle=1, node_size=1)
+    assert found.where("kept").count() == 5000
+
+
 def test_contamination_equals_brute_force(spark, docs, none):
     items = {1: " ".join(WORDS[5:25]), 2: "SHORT text", 3: None, 4: "", 5: " ".join(WORDS[30:41]), 6: "nowhere to be found"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
