@@ -67,11 +67,16 @@ def _scan(batches):
 def _linked(scanned: DataFrame, scope: int) -> DataFrame:
     """(row, linked): the weak parts of each row that a complementary part lies near."""
     weak = scanned.select("row", F.inline("parts")).where(F.col("kind").isin(*WEAK))
-    # Parts meet in a block of the text; each random string also visits the two blocks beside its own.
-    block = F.floor(F.col("start") / scope)
+    # Parts meet in blocks of the text: a random string visits all within its scope, another part those that it covers.
+    width = max(scope, 1)
+
+    def blocks(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(F.floor(start / width), F.floor(end / width))).alias("block")
+
     secrets = weak.where("kind = 'random'").select(
-        "row", F.struct("kind", "start", "end").alias("secret"), F.explode(F.array(block - 1, block, block + 1)).alias("block"))
-    others = weak.where("kind != 'random'").select("row", F.struct("kind", "start", "end").alias("other"), block.alias("block"))
+        "row", F.struct("kind", "start", "end").alias("secret"), blocks(F.col("start") - scope, F.col("end") + scope))
+    others = weak.where("kind != 'random'").select(
+        "row", F.struct("kind", "start", "end").alias("other"), blocks(F.col("start"), F.col("end")))
     near = (F.col("other.start") - F.col("secret.end") <= scope) & (F.col("secret.start") - F.col("other.end") <= scope)
     apart = (F.col("other.end") <= F.col("secret.start")) | (F.col("other.start") >= F.col("secret.end"))
     return (secrets.join(others, ["row", "block"]).where(near & apart)

@@ -146,6 +146,21 @@ def test_secrets_link_weak_parts_only_beside_each_other(spark):
     assert clean[2] == "see [endpoint] with [random] for it" and clean[5] is None and clean[3] == texts[3]
 
 
+def test_secrets_link_parts_at_every_distance_in_scope(spark):
+    # Made-up credentials for the test.
+    key, long_key, account, address = "aB3dE" * 8, "aB3dE" * 130, "login=someone", "https://db.example.com/" + "x" * 500
+    texts = [" " * shift + a + " " * gap + b for a, b in ((key, account), (account, key), (long_key, account), (address, key), (key, address))
+             for shift in range(0, 50, 7) for gap in (1, 19, 20, 21, 45, 181, 200, 201)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for scope in (20, 200):
+        found = by_id(secrets.find_secrets(docs, scope=scope))
+        for i, text in enumerate(texts):
+            weak = [p for p in secrets.parts(text) if p[0] in secrets.WEAK]
+            near = {p for a, b in itertools.permutations(weak, 2) if (a[0] == "random") != (b[0] == "random")
+                    and max(a[1], b[1]) - min(a[2], b[2]) in range(scope + 1) for p in (a, b)}
+            assert {(s.kind, s.start, s.end) for s in found[i].spans if s.kind in secrets.WEAK} == near, (scope, text)
+
+
 def test_quality_measures_equal_brute_force(docs):
     for i, row in by_id(quality_rules.measure(docs)).items():
         text = TEXTS[i] or ""
