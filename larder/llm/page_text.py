@@ -52,24 +52,32 @@ _FURNITURE_NAME = re.compile(
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<skip>script|style|noscript|template|svg|textarea|iframe|object)\b.*?(?:</(?P=skip)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*(?:>|\Z))|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
-_ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|\b(hidden)\b(?!\s*[=-])", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+#: Names that tell how a wrapper is laid out, not what it is: has-sidebar, no-comments, overflow-hidden.
+_LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|no|not|with|without|overflow|backface)[_-]\S*", re.I)
 
 FEATURES = ("article", "furniture", "page has article", "words", "link density",
             "words before", "link density before", "words after", "link density after")
 
 
 def _place(tag: str, rest: str, article: bool) -> str | None:
-    """What an element makes of the text in it: "a" article, "f" furniture, None no change."""
+    """What an element makes of the text in it: "a" article, "f" furniture, "w" furniture unless it wraps the article, None no change."""
+    given = [(name.lower(), "".join(values)) for name, *values in _ATTRIBUTE.findall(rest)] if len(rest) > 5 else []
+    if any(name == "hidden" for name, _ in given):
+        return "f"
+    if tag == "form":
+        return "w"
     if tag in FURNITURE or (tag == "header" and not article):
         return "f"
     if tag in ("article", "main"):
         return "a"
-    if len(rest) > 5:
-        for name, *values, hidden in _ATTRIBUTE.findall(rest):
-            value = "".join(values)
-            if hidden or (name.lower() == "role" and value.lower() in ROLES) or (name.lower() != "role" and _FURNITURE_NAME.search(value)):
-                return "f"
-            if name.lower() != "role" and tag in ("div", "section") and _ARTICLE_NAME.search(value):
+    for name, value in given:
+        if name == "role" and value.lower() in ROLES:
+            return "f"
+        if name in ("class", "id") and tag not in ("html", "body"):
+            if _FURNITURE_NAME.search(_LAYOUT_NAME.sub("", value)):
+                return "w"
+            if tag in ("div", "section") and _ARTICLE_NAME.search(value):
                 return "a"
     return None
 
@@ -78,12 +86,12 @@ def blocks(page: str) -> list[tuple[str, str, int, int]]:
     """(text, place, words, linked words) of every block of a page that has text, in order."""
     found, pieces, linked = [], [], []
     stack: list[tuple[str, str]] = []
-    place, link, at = "b", False, 0
+    place, link, at, articles = "b", False, 0, 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            found.append((text, place, text.count(" ") + 1, len(html.unescape(" ".join(linked)).split())))
+            found.append((text, "f" if place == "w" else place, text.count(" ") + 1, len(html.unescape(" ".join(linked)).split())))
         pieces.clear()
         linked.clear()
 
@@ -114,8 +122,18 @@ def blocks(page: str) -> list[tuple[str, str, int, int]]:
                         break
         elif tag not in VOID and not token["rest"].endswith("/>"):
             stack.append((tag, place))
-            if place != "f":
-                place = _place(tag, token["rest"], place == "a") or place
+            inner = _place(tag, token["rest"], place == "a") if place != "f" else None
+            if place != "w":
+                place = inner or place
+            elif inner == "a" and (tag == "main" or (tag == "article" and not articles)):
+                # What holds the main part or the first article is a wrapper; later articles in furniture are comments or teasers.
+                for i, (name, outer) in enumerate(stack):
+                    if outer == "w":
+                        stack[i] = name, stack[i - 1][1]
+                place = "a"
+            elif inner == "f":
+                place = "f"
+            articles += tag == "article" and place == "a"
     add(page[at:])
     flush()
     return found

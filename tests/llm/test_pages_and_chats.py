@@ -27,6 +27,23 @@ def test_page_text_keeps_the_article_only(spark):
     assert page_text.extract(table.where("false")).count() == 0
 
 
+def test_page_text_takes_wrappers_for_layout():
+    text = "<p>Story.</p>"
+    places = {
+        f'<div style="overflow:hidden">{text}</div>': "b",
+        f'<div title="a hidden place" class="overflow-hidden">{text}</div>': "b",
+        f'<article><div style="overflow: hidden" data-x="hidden">{text}</div></article>': "a",
+        f'<body class="right-sidebar"><div class="page has-sidebar no-comments">{text}</div></body>': "b",
+        f'<div class="content-sidebar-wrap"><article>{text}</article><article>{text}</article></div>': "aa",
+        f'<form id="page"><main>{text}</main></form>': "a",
+        f'<main><div class="sidebar-grid"><article>{text}</article>{text}</div></main>': "aa",
+        f'<article>{text}</article><div class="comments"><article>{text}</article></div>': "af",
+        f'<div class="sidebar"><nav><article>{text}</article></nav></div>': "f",
+        f'<div hidden>{text}</div><div class=x hidden="">{text}</div><article hidden>{text}</article>': "fff",
+    }
+    assert {page: "".join(place for _, place, *_ in page_text.blocks(page)) for page in places} == places
+
+
 def test_warc_round_trip(spark, tmp_path):
     shared = "<p>same</p>" * 200
     tricky = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nb\r\n"
