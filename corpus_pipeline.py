@@ -18,33 +18,47 @@ from larder.llm.batches import staged
 from larder.tables import load
 
 
-def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The documents whose id is (left_semi) or is not (left_anti) among ``ids``."""
-    ids = ids.select(F.col("doc_id").alias("_matched_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_matched_id")), how)
+def _placed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which no two rows share: the id, null ids last, and the row's place in the stored table.
+
+    Decisions are matched on it, as ids may be null or repeated.  Rows that are not read straight
+    from a table are stored first.
+    """
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        docs = staged(docs, "corpus-rows")
+    return docs.select("*", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("place")).alias("_row"))
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row is not among the rejected ones."""
+    return docs.join(rejected.select("_row"), "_row", "left_anti").drop("_row")
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the fixed limits and the rules learned from ``labels``."""
-    judged = quality_rules.judge(docs, load(spark, tables_dir, "labels"))
-    return _matching(docs, judged.where("not kept"), "left_anti")
+    docs, labels = _placed(docs), load(spark, tables_dir, "labels").withColumnRenamed("doc_id", "_row")
+    judged = quality_rules.judge(docs, labels, "_row", label_id="_row.doc_id")
+    return _without(docs, judged.where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares 80 percent of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs)
-    return _matching(docs, groups.where("not kept"), "left_anti")
+    docs = _placed(docs)
+    return _without(docs, near_duplicates.near_duplicates(docs, "_row").where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any ten-word passage of the ``benchmark`` items."""
-    found = decontamination.contamination(docs, load(spark, tables_dir, "benchmark"))
-    return _matching(docs, found.where("contaminated"), "left_anti")
+    docs = _placed(docs)
+    found = decontamination.contamination(docs, load(spark, tables_dir, "benchmark"), "_row")
+    return _without(docs, found.where("contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets replaced by marks and ``n_chars`` brought up to date."""
-    clean = secrets.redact(docs)
+    clean = secrets.redact(_placed(docs), "_row").drop("_row")
     return clean.withColumn("n_chars", F.length("text").cast(clean.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 

@@ -166,20 +166,22 @@ def verdict(rules: list[str]) -> Column:
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          quality_col: str = "quality") -> DataFrame:
+          quality_col: str = "quality", label_id: str | None = None) -> DataFrame:
     """The measures of every row of ``docs`` with ``base_failed``, ``rule`` and ``kept``.
 
     ``base_failed`` rejects texts with under ten words, or with over a fifth of their words in
     repeated windows.  The learned rules reject others; ``rule`` names the first that applies.
     ``labels`` gives some ids a quality of 0 or 1; other values and unknown ids are not used.
-    Without labels only the fixed limits reject.
+    Without labels only the fixed limits reject.  ``label_id`` names the field of a composite id
+    that labels go by.
     """
     measured = staged(measure(docs, id_col, text_col).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))), "text-measures")
     shares = {name: F.expr(f"cast({formula} as double)") for name, formula in MEASURES.items()}
+    own = F.col(label_id or id_col)
     known = labels.select(F.col(id_col).alias("_id"), (F.col(quality_col) == 0).alias("bad")).where(F.col(quality_col).isin(0, 1))
-    labelled = staged(measured.where("not base_failed").join(known, F.col(id_col) == F.col("_id")).select(
-        "bad", F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(3)).alias("fold"),
+    labelled = staged(measured.where("not base_failed").join(known, own == F.col("_id")).select(
+        "bad", F.pmod(F.crc32(own.cast("string")), F.lit(3)).alias("fold"),
         *[c.alias(name) for name, c in shares.items()]), "labelled-measures")
     judged = measured.withColumns(shares).withColumn("rule", F.when(~F.col("base_failed"), verdict(learn(labelled))))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()).drop(*MEASURES)
