@@ -18,6 +18,7 @@ import pickle
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ _TERMS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in bytes(range(256
 #: A share of one, and how often every term counts beyond its occurrences.
 WHOLE, EXTRA = 1_000_000_000, 5
 #: Shards into which the terms are dealt.
-SHARDS = 1000
+SHARDS = 500
 
 
 def _runs(memory: int, page: int):
@@ -54,24 +55,24 @@ def _runs(memory: int, page: int):
 
 
 def _pages(counts: dict, texts_with: dict, page: int) -> Iterator[pa.RecordBatch]:
-    """The index in order of (shard, lang, term), cut into pages of about ``page`` postings."""
-    for lang, own in texts_with.items():
-        sources = [(source, n) for (other, source), n in counts.items() if other == lang]
-        entries, size, at = [], 0, None
-        for shard, term in sorted((zlib.crc32(term) % SHARDS, term) for term in own):
-            if entries and (size >= page or shard != at):
-                yield _page(at, lang, entries)
-                entries, size = [], 0
-            postings = [(source, n[term]) for source, n in sources if term in n]
-            entries.append((term, own[term], postings))
-            size, at = size + len(postings), shard
-        if entries:
-            yield _page(at, lang, entries)
-
-
-def _page(shard: int, lang: str, entries: list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([lang]), pa.array([entries[0][0]], pa.binary()),
-                                       pa.array([pickle.dumps(entries)], pa.binary())], ["shard", "lang", "first", "entries"])
+    """The index in order of (lang, shard, term), cut into pages of about ``page`` postings of one shard."""
+    for lang, texts in texts_with.items():
+        postings = defaultdict(list)
+        for (other, source), found in counts.items():
+            if other == lang:
+                for term, n in found.items():
+                    postings[term].append((source, n))
+        shards = defaultdict(list)
+        for term in sorted(postings):
+            shards[zlib.crc32(term) % SHARDS].append((term, texts[term], postings[term]))
+        pages = []
+        for shard, entries in shards.items():
+            ends = np.cumsum([len(own) for _, _, own in entries]) // page
+            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(entries)]
+            pages += [(shard, lang, entries[i][0], pickle.dumps(entries[i:j])) for i, j in pairwise(cuts)]
+        for i in range(0, len(pages), 100):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*pages[i:i + 100], strict=True), [pa.int32(), pa.string(), pa.binary(), pa.binary()], strict=True)], ["shard", "lang", "first", "entries"])
 
 
 def _merged(pages: Iterator[tuple]) -> Iterator[tuple]:
