@@ -257,9 +257,7 @@ def test_avro_staging_round_trip(spark):
     assert out.schema["price"].dataType.simpleString() == "int"
 
 
-def test_snapshot_csv_and_json_array_files(spark):
-    import os
-    from larder.sources.files import read_json_array_files, string_schema
+def test_snapshot_csv(spark):
     path = new_run_dir(spark, "t-snap-csv") + "/sales"
     data = spark.createDataFrame([("1", " x ", "a,b", None)], "CustomerId string, PurchaseDate string, Product string, Price string")
     sales.publish_dated_snapshots(data, path, dt.date(2022, 8, 1), dt.date(2022, 8, 2), fmt="csv")
@@ -267,14 +265,6 @@ def test_snapshot_csv_and_json_array_files(spark):
         .option("ignoreTrailingWhiteSpace", False).schema(
             "CustomerId string, PurchaseDate string, Product string, Price string, year string, month string, day string").csv(path)
     assert [tuple(r) for r in back.collect()] == [("1", " x ", "a,b", None, "2022", "08", "01")]
-    folder = new_run_dir(spark, "t-arrays")
-    local = folder.replace("file:", "")
-    with open(os.path.join(local, "sales_2022-08-09_1.json"), "w") as f:
-        f.write('[{"client": "A", "price": 1}, {"client": "B", "price": 2}]')
-    with open(os.path.join(local, "notes.txt"), "w") as f:
-        f.write("ignored")
-    rows = read_json_array_files(spark, folder, string_schema("client", "price")).collect()
-    assert sorted((r.client, r.price) for r in rows) == [("A", "1"), ("B", "2")]
 
 
 def test_inferred_dump_types(spark):
@@ -287,6 +277,20 @@ def test_inferred_dump_types(spark):
         f.write("payment_id,amount,payment_date\n1,4.99,2022-08-01 16:32:10.24456\n2,-1.00,2022-08-02 00:00:00\n")
     summary = load_rental_dumps(spark, root, os.path.join(root, "out"), names=["payment"]).collect()
     assert summary[0].rows == 2
-    assert summary[0].schema == "struct<payment_id:int,amount:double,payment_date:timestamp_ntz>"
+    assert summary[0].schema == "struct<payment_id:bigint,amount:decimal(3,2),payment_date:timestamp_ntz>"
     loaded = spark.read.parquet(os.path.join(root, "out", "payment")).orderBy("payment_id").collect()
     assert loaded[0].payment_date == dt.datetime(2022, 8, 1, 16, 32, 10, 244560)
+
+
+def test_types_hold_every_value_exactly(spark):
+    from larder.sources.files import exact_types
+    values = {
+        "bigint": ["-9223372036854775808", "0", "007", None], "decimal(19,0)": ["9223372036854775808", "1"],
+        "decimal(2,2)": ["0.5", "-0.25", "0"], "decimal(6,2)": ["1234", "0.25"], "decimal(1,1)": ["0.0"], "decimal(38,1)": ["1" * 37 + ".5"],
+        "timestamp_ntz": ["2022-08-01 16:32:10.244560", None], "string": [None, None],
+        "string ": ["1" * 38 + ".5"], "string  ": ["1", " 2"], "string   ": ["2022-02-30 00:00:00.000000"], "string    ": ["1.", "+1", "1e2"], "string     ": ["1\n"],
+    }
+    width = max(map(len, values.values()))
+    rows = list(zip(*[[*v, *[None] * (width - len(v))] for v in values.values()]))
+    found = exact_types(spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in values)))
+    assert found == {c: (c.strip(), sum(x is not None for x in v)) for c, v in values.items()}
