@@ -10,14 +10,15 @@ Each (shop, day) pair is one input partition, so executors fetch days in paralle
 pages of one day stay in order.  Options:
 
 * ``sources`` -- comma-separated shop endpoint names; ``dates`` -- comma-separated days, or
-  ``start`` / ``end`` for the half-open range ``[start, end)``.
+  ``start`` / ``end`` for the half-open range ``[start, end)``.  Instead of these, ``pairs`` -- a JSON
+  list of ``[shop, day]``, if not every shop is asked for the same days.
 * ``url`` -- template with ``{source}``, ``{ds}`` and ``{page}`` (HTTP transport).
 * ``token_env`` -- name of the environment variable holding the API token on the executors,
   sent as the ``Authorization`` header.
 * ``end_status`` (404), ``timeout`` seconds (30).  Pages are read until a status other than 200.
 * ``transport`` -- ``http`` (default) or ``file``: ``root`` then holds recorded responses as
   ``<root>/<source>/<ds>/<page>.json`` with an optional ``<page>.status`` file (default 200); a
-  missing page file answers the end status.
+  missing page file answers ``missing_status`` (by default the end status).
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import itertools
+import json
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "fetch_id bigint, source string, ds string, page int, status int, fetched_at timestamp_ntz, body string"
@@ -61,10 +64,10 @@ def _http_get(url: str, headers: dict, timeout: float) -> tuple[int, str]:
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def _file_get(root: str, source: str, ds: str, page: int, end_status: int) -> tuple[int, str]:
+def _file_get(root: str, source: str, ds: str, page: int, missing_status: int) -> tuple[int, str]:
     base = os.path.join(root, source, ds, str(page))
     if not os.path.exists(base + ".json"):
-        return end_status, '{"message": "page not found"}'
+        return missing_status, '{"message": "page not found"}'
     status = 200
     if os.path.exists(base + ".status"):
         with open(base + ".status") as f:
@@ -78,12 +81,14 @@ class PagedApiReader(DataSourceReader):
         self.options = dict(options)
 
     def partitions(self):
+        if self.options.get("pairs"):
+            return [_Extract(source, ds) for source, ds in json.loads(self.options["pairs"])]
         sources = [s.strip() for s in self.options["sources"].split(",") if s.strip()]
         return [_Extract(s, d) for s in sources for d in _days(self.options)]
 
     def read(self, partition: _Extract):
         opts = self.options
-        end_status = int(opts.get("end_status", 404))
+        missing_status = int(opts.get("missing_status", opts.get("end_status", 404)))
         timeout = float(opts.get("timeout", 30))
         transport = opts.get("transport", "http")
         headers = {}
@@ -91,7 +96,7 @@ class PagedApiReader(DataSourceReader):
             headers["Authorization"] = os.environ[opts["token_env"]]
         for page in itertools.count(1):
             if transport == "file":
-                status, body = _file_get(opts["root"], partition.source, partition.ds, page, end_status)
+                status, body = _file_get(opts["root"], partition.source, partition.ds, page, missing_status)
             else:
                 url = opts["url"].format(source=partition.source, ds=partition.ds, page=page)
                 status, body = _http_get(url, headers, timeout)
@@ -121,7 +126,7 @@ def register(spark) -> None:
 
 def fetch_to_log(spark, log_path: str, **options):
     """Fetch with this source and append the responses to the response log at ``log_path``
-    (partitioned by ``ds``), returning the responses as written.
+    (partitioned by ``run``, then ``ds``), returning the responses of this call as written.
 
     Fetching is not repeatable (times and bodies change), so responses are always written
     once and processed from the log, never re-fetched by a later stage of the same job.
@@ -130,7 +135,12 @@ def fetch_to_log(spark, log_path: str, **options):
     reader = spark.read.format(PagedApiDataSource.name())
     for key, value in options.items():
         reader = reader.option(key, value)
-    fetched = reader.load()
-    fetched.write.mode("append").partitionBy("ds").parquet(log_path)
-    return spark.read.schema(SCHEMA).parquet(log_path).select(
-        "fetch_id", "source", "ds", "page", "status", "fetched_at", "body")
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    reader.load().withColumn("run", F.lit(run)).write.mode("append").partitionBy("run", "ds").parquet(log_path)
+    return read_log(spark, log_path).where(F.col("run") == run).drop("run")
+
+
+def read_log(spark, log_path: str):
+    """All logged responses, with the ``run`` that fetched them."""
+    return spark.read.schema(SCHEMA + ", run string").parquet(log_path).select(
+        "fetch_id", "source", "ds", "page", "status", "fetched_at", "body", "run")

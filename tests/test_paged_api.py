@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from larder.plans import api_ingest
+from larder.plans.api_fetch import fetch_to_staging
 from larder.sources.paged_api import fetch_to_log, register
 
 
@@ -36,3 +37,31 @@ def test_pages_until_end_status_and_errors_stop(spark):
                              sources="shop-a,shop-b", dates="2022-08-09")
     landed = sorted((r.source, r.page, r.record_count) for r in api_ingest.landed_pages(responses).collect())
     assert landed == [("shop-a", 1, 3), ("shop-a", 2, 1)]
+
+
+def test_fetch_to_staging_asks_no_finished_pair_again(spark):
+    root = tempfile.mkdtemp(prefix="larder-api-")
+    # Made-up shop responses for the test.
+    rec = [{"client": "Ann", "purchase_date": "2022-08-09", "product": "TV", "price": 5}]
+    day = "2022-08-09"
+    _record(root, "good", day, 1, rec * 3)
+    _record(root, "good", day, 2, rec)
+    _record(root, "empty", day, 1, [])
+    _record(root, "bad", day, 1, rec + [{"client": "Ann"}])
+    _record(root, "object", day, 1, rec[0])
+    _record(root, "broken", day, 1, rec)
+    _record(root, "broken", day, 2, {"message": "boom"}, status=500)
+    pairs = spark.createDataFrame([(s, day) for s in ("good", "good", "empty", "bad", "object", "broken", "none")], "source string, ds string")
+
+    def run():
+        report = fetch_to_staging(spark, pairs, root + "/sales", transport="file", root=root).collect()
+        return {r.source: tuple(r)[2:] for r in report}
+
+    first = run()
+    assert first == {"good": ("staged", 3, 2, 4, 20), "empty": ("staged", 2, 1, 0, 0), "none": ("staged", 1, 0, 0, 0),
+                     "bad": ("rejected", 2, 1, 0, 0), "object": ("rejected", 2, 1, 0, 0), "broken": ("failed", 2, 0, 0, 0)}
+    _record(root, "good", day, 1, rec)
+    _record(root, "broken", day, 2, rec, status=200)
+    second = run()
+    assert second == first | {"broken": ("staged", 5, 2, 2, 10)}
+    assert run() == second
