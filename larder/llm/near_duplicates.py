@@ -24,7 +24,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.batches import run_hashes, staged, text_slices, word_hashes
@@ -36,6 +36,9 @@ SKETCH = 64
 MULTIPLIERS = np.random.default_rng(20).integers(1, 2**31, SKETCH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 #: Estimated similarities err by 0.05 (one deviation); so much below the limit is still checked.
 MARGIN = 0.2
+#: Size of the table that tells which texts' full sets may be needed.  Other texts are not shuffled; with a
+#: crowded table a few more are, and the join on set keys leaves them out.
+FILTER_BITS = 2**26
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -85,16 +88,34 @@ def _describe(size: int):
     return run
 
 
-def _full_sets(size: int):
+def _full_sets(size: int, wanted):
+    """Keys and shingles of the texts whose ``place`` is set in the bits of ``wanted``."""
     def run(batches):
-        for _, texts in text_slices(batches):
-            sets = shingle_sets(texts, size)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([_key(s) for s in sets], pa.binary()),
-                pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "shingles"])
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            asked = np.frombuffer(wanted.value, np.uint8)[place >> 3] >> (place & 7).astype(np.uint8) & 1
+            for _, texts in text_slices([batch.filter(pa.array(asked == 1))]):
+                sets = shingle_sets(texts, size)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([_key(s) for s in sets], pa.binary()),
+                    pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "shingles"])
     return run
 
 
+def _marked(ids: DataFrame) -> bytes:
+    """A table of FILTER_BITS bits in which the place of every id is set."""
+    bits, part = bytearray(FILTER_BITS // 8), 2**15
+    marks = ids.select(_place("id").alias("place")).groupBy(F.expr(f"place div {part}").alias("part")).agg(
+        F.bitmap_construct_agg(F.col("place") % part).alias("bits"))
+    for number, found in marks.toLocalIterator():
+        bits[number * part // 8:(number + 1) * part // 8] = found
+    return bytes(bits)
+
+
+def _place(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of each node, from batches sorted by node; a node may span batches."""
     rest = None
@@ -148,24 +169,35 @@ def _promising(percent: int):
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Boolean matrix: 100 * size of the intersection >= percent * size of the union."""
+    """Boolean matrix: 100 * size of the intersection >= percent * size of the union.
+
+    Shingles are compared by ranges of their values and rows by slices, so that beside the sets and
+    one number per pair only small tables are held.
+    """
     m = len(sets)
     sizes = np.array([len(s) for s in sets])
-    values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(m), sizes)
-    shared = times[column] > 1
-    row, column = row[shared], (np.cumsum(times > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    common = np.zeros((m, m), np.float64)
-    columns = int(column[-1]) + 1 if len(column) else 0
-    width = min(max(1, columns), max(1, 4_000_000 // m))
-    for start in range(0, columns, width):
-        a, b = np.searchsorted(column, [start, start + width])
-        part = np.zeros((m, width), np.float32)
-        part[row[a:b], column[a:b] - start] = 1
-        common += part @ part.T
-    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    # Single precision counts exactly up to 2**24.
+    common = np.zeros((m, m), np.float32 if sizes.max() < 2**24 else np.float64)
+    ranges = int(sizes.sum()) // 1_000_000 + 1
+    edges = np.array([2**64 * i // ranges for i in range(1, ranges)], np.uint64)
+    cuts = np.stack([np.concatenate([[0], np.searchsorted(s, edges), [len(s)]]) for s in sets])
+    for start, end in zip(cuts.T[:-1], cuts.T[1:], strict=True):
+        _, column, times = np.unique(np.concatenate([s[i:j] for s, i, j in zip(sets, start, end, strict=True)]), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(m), end - start), times[column] > 1
+        row, column = row[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        columns = int(column[-1]) + 1 if len(column) else 0
+        width = min(max(1, columns), max(1, 2_000_000 // m))
+        for first in range(0, columns, width):
+            i, j = np.searchsorted(column, [first, first + width])
+            part = np.zeros((m, width), np.float32)
+            part[row[i:j], column[i:j] - first] = 1
+            common += part @ part.T
+    near = np.empty((m, m), bool)
+    for i in range(0, m, 100):
+        near[i:i + 100] = 100 * common[i:i + 100].astype(float) >= percent * (sizes[i:i + 100, None] + sizes - common[i:i + 100])
+    return near
 
 
 def _links(percent: int):
@@ -196,7 +228,7 @@ def _links(percent: int):
 
 
 def _divided(classes: DataFrame, trees: int, node_size: int) -> tuple[DataFrame, DataFrame]:
-    """(node, set_key, size) of the nodes of at most ``node_size`` members, and of larger ones whose members are alike."""
+    """(node, set_key, size, tree) of the nodes of at most ``node_size`` members, and of larger ones whose members are alike."""
     members = classes.select("set_key", F.posexplode(F.slice("sketch", 1, trees)).alias("tree", "token")).select(
         F.xxhash64("tree", "token").alias("node"), "set_key", F.array("tree").alias("path"), F.lit(2**62).alias("above"))
     small, alike = [], []
@@ -204,8 +236,8 @@ def _divided(classes: DataFrame, trees: int, node_size: int) -> tuple[DataFrame,
         sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         members = staged(members.join(sizes, "node"), "near-duplicate-nodes")
         large, stays = F.col("size") > node_size, F.col("size") > F.col("above") / 2
-        small.append(members.where(~large).select("node", "set_key", "size"))
-        alike.append(members.where(large & stays).select("node", "set_key", "size"))
+        small.append(members.where(~large).select("node", "set_key", "size", F.col("path")[0].alias("tree")))
+        alike.append(members.where(large & stays).select("node", "set_key", "size", F.col("path")[0].alias("tree")))
         members = members.where(large & ~stays)
         if members.isEmpty():
             return reduce(DataFrame.unionByName, small), reduce(DataFrame.unionByName, alike)
@@ -224,7 +256,7 @@ def _with_hubs(alike: DataFrame, node_size: int) -> DataFrame:
     blocks = F.ceil(F.col("size") / node_size)
     place = F.pmod(F.xxhash64("set_key", "node"), F.col("size"))
     block = F.explode(F.when(place < 32, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(place, blocks))))
-    return alike.withColumn("block", block).select(F.xxhash64("node", "block").alias("node"), "set_key")
+    return alike.withColumn("block", block).select(F.xxhash64("node", "block").alias("node"), "set_key", "tree")
 
 
 def _block_pairs(alike: DataFrame, groups: DataFrame, node_size: int) -> DataFrame:
@@ -250,13 +282,22 @@ def _compared(rows: DataFrame, classes: DataFrame, members: DataFrame, shingle:
     near = staged(members.join(classes.select("set_key", "sketch"), "set_key")
                   .repartition("node").sortWithinPartitions("node")
                   .mapInArrow(_promising(percent), "node long, set_key binary"), "near-duplicate-candidates")
-    wanted = near.select("set_key").distinct().join(classes, "set_key").select(F.col("first_id").alias("wanted"))
-    sets = (rows.join(wanted.distinct(), F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-            .mapInArrow(_full_sets(shingle), "set_key binary, shingles binary").dropDuplicates(["set_key"]))
+    wanted = _marked(near.select("set_key").distinct().join(classes, "set_key").select(F.col("first_id").alias("id")))
+    sets = (rows.select(_place("id").alias("place"), "text")
+            .mapInArrow(_full_sets(shingle, rows.sparkSession.sparkContext.broadcast(wanted)), "set_key binary, shingles binary")
+            .dropDuplicates(["set_key"]))
     return staged(near.join(sets, "set_key").repartition("node").sortWithinPartitions("node")
                   .mapInArrow(_links(percent), "src binary, dst binary").distinct(), "near-duplicate-links")
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (set_key, component) with the components that ``links`` connect made one."""
+    of = groups.select("set_key", "component")
+    between = (links.join(of.toDF("src", "a"), "src").join(of.toDF("dst", "b"), "dst").where("a != b").select("a", "b").distinct())
+    merged = connected_components(between, "a", "b").toDF("component", "whole")
+    return staged(groups.join(merged, "component", "left").select("set_key", F.coalesce("whole", "component").alias("component")), "near-duplicate-groups")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 80, trees: int = 10, node_size: int = 1000) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles``, ``component_id``, ``kept``.
@@ -278,14 +319,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("first_id"), F.first("sketch").alias("sketch")), "near-duplicate-classes")
 
     small, alike = _divided(classes, trees, node_size)
-    members = small.select("node", "set_key").unionByName(_with_hubs(alike, node_size)).withColumn("component", F.xxhash64("set_key"))
-    groups = connected_components(_compared(rows, classes, members, shingle, percent)).withColumnRenamed("node", "set_key")
+    members = small.select("node", "set_key", "tree").unionByName(_with_hubs(alike, node_size))
+    # The first tree finds most links, so the others need not move the sets of members in one component again.
+    groups = classes.select("set_key", F.col("set_key").alias("component"))
+    for turn in (F.col("tree") == 0, F.col("tree") > 0):
+        held = members.where(turn).join(groups, "set_key").select("node", "set_key", F.xxhash64("component").alias("component"))
+        groups = _joined(groups, _compared(rows, classes, held, shingle, percent))
     if not alike.isEmpty():
         pairs = staged(_block_pairs(alike, groups, node_size), "near-duplicate-block-pairs")
         if not pairs.isEmpty():
-            links = _compared(rows, classes, pairs, shingle, percent)
-            groups = connected_components(links.unionByName(groups.select(F.col("set_key").alias("src"), F.col("component").alias("dst")))
-                                          ).withColumnRenamed("node", "set_key")
+            groups = _joined(groups, _compared(rows, classes, pairs, shingle, percent))
     groups = groups.withColumnRenamed("component", "root")
     rooted = classes.select("set_key", "first_id").join(groups, "set_key", "left").withColumn(
         "root", F.coalesce("root", "set_key"))
