@@ -7,8 +7,8 @@ which of the longer contexts are known), and a last table refines the mixed odds
 such odds before (after Mahoney, "Adaptive weighing of context models for lossless data
 compression", 2005).  The probabilities of all decisions multiply to that of the text.
 
-All training texts count.  Most feed the predictors; every sixteenth is kept from them and teaches
-the mixer online, on contexts it would meet in new texts.  The tables have a fixed size, so they can be
+All training texts feed the predictors.  Every sixteenth does so only after it has taught the mixer
+online, on contexts as the mixer meets them in new texts.  The tables have a fixed size, so they can be
 broadcast whatever the corpus; only frequent words' counts are broadcast, and the rest are joined.
 """
 
@@ -109,7 +109,7 @@ def _count_words(batches):
     """(kind, key, n): how often each word hash ("w") and byte ("b") occurs; texts and words in all ("n")."""
     total = np.zeros(256, np.int64)
     rows = words = 0
-    for _, texts in text_slices(batches, limit=8_000_000):
+    for _, texts in text_slices(batches, limit=2_000_000):
         found, _ = word_hashes(texts)
         total += np.bincount(np.frombuffer(b"".join(texts), np.uint8), minlength=256)
         rows, words = rows + len(texts), words + len(found)
@@ -123,10 +123,14 @@ def _count_bits(code):
     """Counts of zeros and ones by predictor and slot, as compressed blocks."""
     def run(batches):
         tables = [np.zeros(2**(bits + 1), np.int32) for bits in ORDERS.values()]
-        for _, texts in text_slices(batches):
-            found = [[slot * np.uint32(2) + bit for slot in slots] for _, _, slots, bit in _decisions(texts, code.value)]
-            for table, slots in zip(tables, zip(*found, strict=True), strict=True):
-                np.add(table, np.bincount(np.concatenate(slots), minlength=len(table)), out=table, casting="unsafe")
+        for _, texts in text_slices(batches, limit=700_000):
+            found: list[list[np.ndarray]] = [[] for _ in tables]
+            for _, _, slots, bit in _decisions(texts, code.value):
+                for own, slot in zip(found, slots, strict=True):
+                    own.append(slot * np.uint32(2) + bit)
+            for table in tables:  # the slots of one predictor at a time are joined, counted and given up
+                own = np.concatenate(found.pop(0))
+                np.add(table, np.bincount(own, minlength=len(table)), out=table, casting="unsafe")
         for number, table in enumerate(tables):
             for start in range(0, len(table), BLOCK):
                 part = table[start:start + BLOCK]
@@ -247,16 +251,19 @@ def _score(model):
     return run
 
 
-def _tables(spark: SparkSession, training: DataFrame, code) -> list[np.ndarray]:
-    """The predictors' log odds, summed over all training texts in two steps."""
-    counted = training.mapInArrow(_count_bits(spark.sparkContext.broadcast(code)), "block int, data binary")
+def _counts(texts: DataFrame, code) -> DataFrame:
+    """The predictors' counts over all ``texts``, as blocks summed in two steps."""
+    counted = texts.mapInArrow(_count_bits(texts.sparkSession.sparkContext.broadcast(code)), "block int, data binary")
     # First sums within groups of tasks, so that no task reads a block from all others.
-    groups = max(1, math.isqrt(training.rdd.getNumPartitions()))
+    groups = max(1, math.isqrt(texts.rdd.getNumPartitions()))
     grouped = counted.withColumn("part", F.pmod(F.spark_partition_id(), F.lit(groups))).repartition("part", "block").select("block", "data")
-    if groups > 1:
-        grouped = grouped.mapInArrow(_sum_blocks(False), "block int, data binary").repartition("block")
+    return staged(grouped.mapInArrow(_sum_blocks(False), "block int, data binary"), "context-counts")
+
+
+def _tables(counts: DataFrame) -> list[np.ndarray]:
+    """The predictors' log odds from blocks of counts."""
     tables = [np.zeros(2**bits, np.int8) for bits in ORDERS.values()]
-    for key, data in grouped.mapInArrow(_sum_blocks(True), "block int, data binary").collect():
+    for key, data in counts.repartition("block").mapInArrow(_sum_blocks(True), "block int, data binary").collect():
         start = key % 1000 * (BLOCK // 2)
         tables[key // 1000][start:start + BLOCK // 2] = np.frombuffer(zlib.decompress(data), np.int8)
     return tables
@@ -277,23 +284,24 @@ def score(docs: DataFrame, held_out_col: str, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(held_out_col), F.lit(False)).alias("held_out"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     training = rows.where("not held_out")
-    counts = staged(training.select("text").mapInArrow(_count_words, "kind string, key long, n long")
+    counted = staged(training.select("text").mapInArrow(_count_words, "kind string, key long, n long")
                     .groupBy("kind", "key").agg(F.sum("n").alias("n")), "word-counts")
-    small = {(kind, key): n for kind, key, n in counts.where("kind != 'w'").collect()}
+    small = {(kind, key): n for kind, key, n in counted.where("kind != 'w'").collect()}
     code = prefix_code(np.array([small.get(("b", i), 0) for i in range(255)] + [small.get(("n", 0), 0)]))
     texts = small.get(("n", 0), 0)
-    words = counts.where("kind = 'w'")
+    words = counted.where("kind = 'w'")
 
     teaches = F.pmod(F.crc32(F.concat(F.lit("mixer"), F.coalesce(F.col("id").cast("string"), F.lit("")))), F.lit(16)) == 0
-    tables = _tables(spark, training.where(~teaches).select("text"), code)
+    counts = _counts(training.where(~teaches).select("text"), code)
     sums = (training.where(teaches).select("text")
-            .mapInArrow(_learn_mixer(spark.sparkContext.broadcast((code, tables))), "place long, value double")
+            .mapInArrow(_learn_mixer(spark.sparkContext.broadcast((code, _tables(counts)))), "place long, value double")
             .groupBy("place").agg(F.sum("value").alias("value")).toPandas().sort_values("place"))
     values = sums["value"].to_numpy()
     if not len(values):  # nothing to learn from: the plain mean of the predictors
         values = np.concatenate([np.tile(np.eye(_WIDTH), (GATES, 1, 1)).ravel(), np.tile([0.35] * (_WIDTH - 1) + [0], GATES),
                                  np.zeros(GATES * _BUCKETS * 2)])
     weights, costs = _costs(values)
+    tables = _tables(counts.unionByName(_counts(training.where(teaches).select("text"), code)))
 
     # Words are frequent from the power of two on that leaves no more than FREQUENT_WORDS.
     level, distinct, least = F.floor(F.log2("n")).cast("int"), 0, 62
