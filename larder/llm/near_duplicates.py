@@ -10,7 +10,7 @@ sets are kept.  Connected components of the links are the groups.
 
 Every large node has two ways on, so two sets at the similarity limit of 0.8 meet in a given tree
 with a chance of about 0.75 at any node size, hence in one of the ten trees with a chance of about
-0.999999.  A node that keeps over half of the members of the node above it is not divided further,
+0.999999; the comparison of sketches then misses about 4 in 100,000 such links.  A node that keeps over half of the members of the node above it is not divided further,
 as its members agree in many tokens.  It is dealt into blocks that share a set of hubs, which joins
 most members of a large group; then every pair of blocks that still holds members of different
 components is compared in a task of its own, so all members of the node meet.
@@ -290,14 +290,6 @@ def _compared(rows: DataFrame, classes: DataFrame, members: DataFrame, shingle:
                   .mapInArrow(_links(percent), "src binary, dst binary").distinct(), "near-duplicate-links")
 
 
-def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` (set_key, component) with the components that ``links`` connect made one."""
-    of = groups.select("set_key", "component")
-    between = (links.join(of.toDF("src", "a"), "src").join(of.toDF("dst", "b"), "dst").where("a != b").select("a", "b").distinct())
-    merged = connected_components(between, "a", "b").toDF("component", "whole")
-    return staged(groups.join(merged, "component", "left").select("set_key", F.coalesce("whole", "component").alias("component")), "near-duplicate-groups")
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 80, trees: int = 10, node_size: int = 1000) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles``, ``component_id``, ``kept``.
@@ -320,15 +312,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     small, alike = _divided(classes, trees, node_size)
     members = small.select("node", "set_key", "tree").unionByName(_with_hubs(alike, node_size))
-    # The first tree finds most links, so the others need not move the sets of members in one component again.
-    groups = classes.select("set_key", F.col("set_key").alias("component"))
-    for turn in (F.col("tree") == 0, F.col("tree") > 0):
-        held = members.where(turn).join(groups, "set_key").select("node", "set_key", F.xxhash64("component").alias("component"))
-        groups = _joined(groups, _compared(rows, classes, held, shingle, percent))
+    members = members.withColumn("component", F.xxhash64("set_key"))
+    # The first tree finds most links.  Members that it links to the same one need not meet in the others.
+    links = _compared(rows, classes, members.where("tree = 0"), shingle, percent)
+    same = links.groupBy(F.col("dst").alias("set_key")).agg(F.xxhash64(F.min("src")).alias("centre"))
+    others = members.where("tree > 0").join(same, "set_key", "left").withColumn("component", F.coalesce("centre", "component"))
+    links = links.unionByName(_compared(rows, classes, others, shingle, percent))
+    groups = connected_components(links).withColumnRenamed("node", "set_key")
     if not alike.isEmpty():
         pairs = staged(_block_pairs(alike, groups, node_size), "near-duplicate-block-pairs")
         if not pairs.isEmpty():
-            groups = _joined(groups, _compared(rows, classes, pairs, shingle, percent))
+            links = _compared(rows, classes, pairs, shingle, percent)
+            groups = connected_components(links.unionByName(groups.select(F.col("set_key").alias("src"), F.col("component").alias("dst")))
+                                          ).withColumnRenamed("node", "set_key")
     groups = groups.withColumnRenamed("component", "root")
     rooted = classes.select("set_key", "first_id").join(groups, "set_key", "left").withColumn(
         "root", F.coalesce("root", "set_key"))
