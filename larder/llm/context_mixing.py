@@ -37,7 +37,7 @@ GATES = DEPTHS * 4
 #: Odds are stored as logarithms in steps of 1/16, from -12 to 12.
 STEPS, LIMIT = 16, 12
 #: Most words whose counts are broadcast.
-FREQUENT_WORDS = 1_000_000
+FREQUENT_WORDS = 250_000
 _END = 255  # never occurs in UTF-8
 
 
@@ -253,11 +253,14 @@ def _score(model):
 
 def _counts(texts: DataFrame, code) -> DataFrame:
     """The predictors' counts over all ``texts``, as blocks summed in two steps."""
-    counted = texts.mapInArrow(_count_bits(texts.sparkSession.sparkContext.broadcast(code)), "block int, data binary")
+    shared = texts.sparkSession.sparkContext.broadcast(code)
+    counted = texts.mapInArrow(_count_bits(shared), "block int, data binary")
     # First sums within groups of tasks, so that no task reads a block from all others.
     groups = max(1, math.isqrt(texts.rdd.getNumPartitions()))
     grouped = counted.withColumn("part", F.pmod(F.spark_partition_id(), F.lit(groups))).repartition("part", "block").select("block", "data")
-    return staged(grouped.mapInArrow(_sum_blocks(False), "block int, data binary"), "context-counts")
+    counts = staged(grouped.mapInArrow(_sum_blocks(False), "block int, data binary"), "context-counts")
+    shared.destroy()
+    return counts
 
 
 def _tables(counts: DataFrame) -> list[np.ndarray]:
@@ -293,9 +296,11 @@ def score(docs: DataFrame, held_out_col: str, id_col: str = "doc_id", text_col:
 
     teaches = F.pmod(F.crc32(F.concat(F.lit("mixer"), F.coalesce(F.col("id").cast("string"), F.lit("")))), F.lit(16)) == 0
     counts = _counts(training.where(~teaches).select("text"), code)
+    shared = spark.sparkContext.broadcast((code, _tables(counts)))
     sums = (training.where(teaches).select("text")
-            .mapInArrow(_learn_mixer(spark.sparkContext.broadcast((code, _tables(counts)))), "place long, value double")
+            .mapInArrow(_learn_mixer(shared), "place long, value double")
             .groupBy("place").agg(F.sum("value").alias("value")).toPandas().sort_values("place"))
+    shared.destroy()
     values = sums["value"].to_numpy()
     if not len(values):  # nothing to learn from: the plain mean of the predictors
         values = np.concatenate([np.tile(np.eye(_WIDTH), (GATES, 1, 1)).ravel(), np.tile([0.35] * (_WIDTH - 1) + [0], GATES),
