@@ -20,7 +20,6 @@ from larder.tables import load
 #: Hash buckets of the n-grams, and their lengths.
 BUCKETS = 2**14
 SIZES = (2, 3)
-_LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -76,7 +75,7 @@ def _predict(model):
     def run(batches):
         names, weights = model.value
         for batch, texts in text_slices(batches):
-            known = np.array([bool(names and _LETTER.search(t.decode())) for t in texts])
+            known = np.array([bool(names) and any(map(str.isalpha, t.decode())) for t in texts])
             langs, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
             if known.any():
                 buckets, text = _grams(texts)

@@ -186,7 +186,7 @@ def test_languages_of_new_texts(spark, docs, none):
     rows = [(f"the {a} and the {b} of this", "en") for a, b in itertools.permutations(["house", "thing", "water", "other"], 2)]
     rows += [(f"der {a} und die {b} von nicht", "de") for a, b in itertools.permutations(["haus", "ding", "wasser", "andere"], 2)]
     model = languages.train(spark.createDataFrame([*rows, (None, "en"), ("x", None)], "text string, lang string"))
-    texts = spark.createDataFrame([(1, "the weather of the north"), (2, "der wind und die sonne"), (3, "123 --"), (4, None)],
+    texts = spark.createDataFrame([(1, "the weather of the north"), (2, "der wind und die sonne"), (3, "123 ² ½ ① --"), (4, None)],
                                   "doc_id long, text string")
     found = by_id(languages.identify(texts, model))
     assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["en", "de", "und", "und"]
