@@ -75,6 +75,24 @@ def test_keyed_batches_replay_is_idempotent_and_leaves_earlier_files(spark):
     assert rows() == once
 
 
+def test_compaction_keeps_newer_customers_than_a_late_dump(spark):
+    from larder.streaming.customer_dumps import compact_dimension, merge_dump_batch, read_dimension
+    path = tempfile.mkdtemp(prefix="larder-dimension-") + "/customers"
+    columns = "Id string, FirstName string, LastName string, Email string, RegistrationDate string, State string, file_name string"
+    # Made-up customers; the dump of 1 September arrives last.
+    dumps = [[("1", "Ann", "Lee", None, "2022-08-01", state, f"customers/2022-09-0{day}/x.csv"), (str(day), "Bob", "Ray", None, None, None, f"customers/2022-09-0{day}/x.csv")]
+             for day, state in ((2, "Ohio"), (1, "Utah"))]
+    for number, rows in enumerate(dumps):
+        merge_dump_batch(spark.createDataFrame(rows, columns), number, path)
+    before = sorted(map(tuple, read_dimension(spark, path).collect()))
+    assert [(r[0], r[5]) for r in before] == [("1", "Ohio"), ("2", None)]
+    compact_dimension(spark, path)
+    assert sorted(map(tuple, read_dimension(spark, path).collect())) == before
+    assert spark.read.parquet(path).count() == 2
+    merge_dump_batch(spark.createDataFrame(dumps[1], columns), 1, path)  # replay
+    assert sorted(map(tuple, read_dimension(spark, path).collect())) == before
+
+
 def test_published_records_stay_until_a_later_attempt_ends(spark):
     root = tempfile.mkdtemp(prefix="larder-api-stream-")
     log, out = root + "/log", root + "/staging"
