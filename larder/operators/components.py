@@ -24,7 +24,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     smallest = both.groupBy("u").agg(F.min("v").alias("m"))
     smallest = smallest.select("u", F.least("u", "m").alias("m"))
     return (both.join(smallest, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+            .select(F.col("v").alias("u"), F.col("m").alias("v")))  # repeated edges go in the next step
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -36,6 +36,11 @@ def _small_star(e: DataFrame) -> DataFrame:
     return to_min.unionByName(centres).distinct()
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    """The number of edges and 128 bits that tell sets of distinct edges apart, without a shuffle of the edges."""
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of ``edges``; component = smallest node id in it.
 
@@ -48,14 +53,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     e = (edges.where(F.col(src) != F.col(dst))
          .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).distinct())
     e = e.checkpoint(eager=True)
-    while True:
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        # Converged when the edge set is unchanged: one full join finds any edge on one side only.
-        diff = (nxt.withColumn("_n", F.lit(True)).join(e.withColumn("_o", F.lit(True)), ["u", "v"], "full")
-                .where(F.col("_n").isNull() | F.col("_o").isNull()))
-        if diff.isEmpty():
-            break
-        e = nxt
+    before = None
+    while (now := _fingerprint(e)) != before:
+        before = now
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
     # After convergence every non-centre node u has exactly one edge (u, centre).
     parent = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return (nodes.join(parent, "node", "left")
