@@ -20,7 +20,7 @@ from larder.session import checkpoint_root
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    both = e.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
     smallest = both.groupBy("u").agg(F.min("v").alias("m"))
     smallest = smallest.select("u", F.least("u", "m").alias("m"))
     return (both.join(smallest, "u").where(F.col("v") > F.col("u"))
@@ -30,15 +30,32 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     oriented = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
     smallest = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    to_min = (oriented.join(smallest, "u").where(F.col("v") != F.col("m"))
-              .select(F.col("v").alias("u"), F.col("m").alias("v")))
-    centres = smallest.select("u", F.col("m").alias("v"))
-    return to_min.unionByName(centres).distinct()
+    # The smallest neighbour takes over the others, and the node itself.
+    to_min = F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v"))
+    return oriented.join(smallest, "u").select(to_min.alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _fingerprint(e: DataFrame) -> tuple:
-    """The number of edges and 128 bits that tell sets of distinct edges apart, without a shuffle of the edges."""
-    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
+def _is_stars(e: DataFrame) -> bool:
+    """Whether every node is either the smaller end of all its edges or the larger end of only one."""
+    ends = e.select(F.inline(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                     F.struct(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+    roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return roles.where("up > 1 or up = 1 and down = 1").isEmpty()
+
+
+def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every node that is not the smallest of its component.
+
+    This is all that a caller needs who takes a node without a row for its own component.
+    Node ids may be of any orderable type (both columns the same type).  Self-loops are ignored.
+    """
+    checkpoint_root(edges.sparkSession)
+    e = (edges.where(F.col(src) != F.col(dst))
+         .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).distinct())
+    e = e.checkpoint(eager=True)
+    while not _is_stars(e):
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+    return e.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -47,17 +64,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Node ids may be of any orderable type (both columns the same type).  Self-loops are
     ignored; isolated nodes are not in the output (they have no edges).
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
-    e = (edges.where(F.col(src) != F.col(dst))
-         .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).distinct())
-    e = e.checkpoint(eager=True)
-    before = None
-    while (now := _fingerprint(e)) != before:
-        before = now
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
-    # After convergence every non-centre node u has exactly one edge (u, centre).
-    parent = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return (nodes.join(parent, "node", "left")
+    return (nodes.join(star_forest(edges, src, dst), "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
