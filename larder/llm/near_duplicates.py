@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.batches import run_hashes, staged, text_slices, word_hashes
-from larder.operators.components import connected_components
+from larder.operators.components import star_forest
 from larder.tables import load
 
 #: Min-hash tokens per sketch, and the odd multipliers that order the shingles for each.
@@ -103,11 +103,14 @@ def _full_sets(size: int, wanted):
 
 
 def _marked(ids: DataFrame) -> bytes:
-    """A table of FILTER_BITS bits in which the place of every id is set."""
+    """A table of FILTER_BITS bits in which the place of every id is set.
+
+    Its parts come in one job: they are 2048 at most, of 4 KB each, whatever the number of ids.
+    """
     bits, part = bytearray(FILTER_BITS // 8), 2**15
     marks = ids.select(_place("id").alias("place")).groupBy(F.expr(f"place div {part}").alias("part")).agg(
         F.bitmap_construct_agg(F.col("place") % part).alias("bits"))
-    for number, found in marks.toLocalIterator():
+    for number, found in marks.collect():
         bits[number * part // 8:(number + 1) * part // 8] = found
     return bytes(bits)
 
@@ -279,15 +282,15 @@ def _block_pairs(alike: DataFrame, groups: DataFrame, node_size: int) -> DataFra
 
 def _compared(rows: DataFrame, classes: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (src, dst) between the members of each node that hold on the full shingle sets."""
-    near = staged(members.join(classes.select("set_key", "sketch"), "set_key")
-                  .repartition("node").sortWithinPartitions("node")
-                  .mapInArrow(_promising(percent), "node long, set_key binary"), "near-duplicate-candidates")
+    near = (members.join(classes.select("set_key", "sketch"), "set_key")
+            .repartition("node").sortWithinPartitions("node")
+            .mapInArrow(_promising(percent), "node long, set_key binary").checkpoint())
     wanted = _marked(near.select("set_key").distinct().join(classes, "set_key").select(F.col("first_id").alias("id")))
     sets = (rows.select(_place("id").alias("place"), "text")
             .mapInArrow(_full_sets(shingle, rows.sparkSession.sparkContext.broadcast(wanted)), "set_key binary, shingles binary")
             .dropDuplicates(["set_key"]))
-    return staged(near.join(sets, "set_key").repartition("node").sortWithinPartitions("node")
-                  .mapInArrow(_links(percent), "src binary, dst binary").distinct(), "near-duplicate-links")
+    return (near.join(sets, "set_key").repartition("node").sortWithinPartitions("node")
+            .mapInArrow(_links(percent), "src binary, dst binary").checkpoint())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
@@ -318,13 +321,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = links.groupBy(F.col("dst").alias("set_key")).agg(F.xxhash64(F.min("src")).alias("centre"))
     others = members.where("tree > 0").join(same, "set_key", "left").withColumn("component", F.coalesce("centre", "component"))
     links = links.unionByName(_compared(rows, classes, others, shingle, percent))
-    groups = connected_components(links).withColumnRenamed("node", "set_key")
+    groups = star_forest(links).withColumnRenamed("node", "set_key")
     if not alike.isEmpty():
-        pairs = staged(_block_pairs(alike, groups, node_size), "near-duplicate-block-pairs")
+        pairs = _block_pairs(alike, groups, node_size).checkpoint()
         if not pairs.isEmpty():
             links = _compared(rows, classes, pairs, shingle, percent)
-            groups = connected_components(links.unionByName(groups.select(F.col("set_key").alias("src"), F.col("component").alias("dst")))
-                                          ).withColumnRenamed("node", "set_key")
+            joined = groups.select(F.col("component").alias("src"), F.col("set_key").alias("dst"))
+            groups = star_forest(links.unionByName(joined)).withColumnRenamed("node", "set_key")
     groups = groups.withColumnRenamed("component", "root")
     rooted = classes.select("set_key", "first_id").join(groups, "set_key", "left").withColumn(
         "root", F.coalesce("root", "set_key"))
