@@ -105,11 +105,16 @@ def late_return_pipeline() -> Pipeline:
 
 
 def train_and_score(features: DataFrame, model_path: str, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
-    """Fit on rentals started before ``train_before``, save the model, score the rest."""
+    """Fit on rentals started before ``train_before``, save the model, score the rest.
+
+    With nothing to train on, no model is saved and no rental gets a score.
+    """
     cut = ntz_literal(train_before)
     # The optimiser passes over the training rows many times: keep them cached meanwhile.
     training = features.where(F.col("rental_date") < cut).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if training.isEmpty():
+            return features.where("false").select("rental_id", F.lit(None).cast("double").alias("p_late"))
         model = late_return_pipeline().fit(training)
     finally:
         training.unpersist()
@@ -123,24 +128,24 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def weekly_demand_forecast(rental: DataFrame, inventory: DataFrame, film: DataFrame, alpha: float = 0.5) -> DataFrame:
-    """Next week's expected rentals of every film; films never rented are expected to stay so."""
+    """Next week's expected rentals of every film; films never rented are expected to stay so.
+
+    Without any rental there is no latest week, so ``week_start`` is null.
+    """
     day = F.to_date("rental_date")
     monday = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
     weekly = (rental.join(inventory.select("inventory_id", "film_id"), "inventory_id")
               .join(film.select("film_id"), "film_id", "left_semi")
               .groupBy("film_id", monday.alias("week")).agg(F.count(F.lit(1)).alias("n")))
-    last_week = weekly.agg(F.max("week")).first()[0]
-    if last_week is None:
-        return weekly.select("film_id", F.lit(None).cast("date").alias("week_start"),
-                             F.lit(None).cast("double").alias("forecast"))
-    age = (F.datediff(F.lit(last_week), F.col("week")) / 7).cast("int")
+    last_week = F.lit(weekly.agg(F.max("week")).first()[0]).cast("date")
+    age = (F.datediff(last_week, F.col("week")) / 7).cast("int")
     per_film = weekly.withColumn("age", age).groupBy("film_id").agg(
         F.sum(F.col("n") * F.pow(F.lit(1 - alpha), F.col("age")) * F.lit(alpha)).alias("weighted"),
         F.max("age").alias("history_weeks"),
         F.sum(F.when(F.col("age") == 0, F.col("n")).otherwise(0)).alias("last_week_rentals"))
     norm = F.lit(1.0) - F.pow(F.lit(1 - alpha), F.col("history_weeks") + 1)
     return film.select("film_id").join(per_film, "film_id", "left").select(
-        "film_id", F.date_add(F.lit(last_week), 7).alias("week_start"),
+        "film_id", F.date_add(last_week, 7).alias("week_start"),
         F.coalesce(F.col("weighted") / norm, F.lit(0.0)).alias("forecast"),
         F.coalesce("last_week_rentals", F.lit(0)).cast("bigint").alias("last_week_rentals"),
         F.coalesce(F.col("history_weeks") + 1, F.lit(0)).cast("int").alias("history_weeks"))

@@ -54,16 +54,24 @@ def film_stockouts(inventory: DataFrame, rental: DataFrame, as_of: dt.datetime =
         (F.coalesce("micros", F.lit(0)) / F.lit(3_600_000_000.0)).alias("stockout_hours"))
 
 
-def films_rented_together(rental: DataFrame, inventory: DataFrame, k: int = 10) -> DataFrame:
+def films_rented_together(rental: DataFrame, inventory: DataFrame, k: int = 10, block_size: int = 1000) -> DataFrame:
     """For every film, the ``k`` other films that most of its customers have rented too.
 
-    A customer counts once per film, so even the busiest one brings no more pairs than the catalogue
-    has, and pairs are counted where they arise, before any shuffle.
+    A customer counts once per film.  The films of a busy customer, such as a house account, are dealt
+    into blocks of about ``block_size``, and every two blocks meet under a key of their own, so no task
+    has to pair all of them.  Pairs are counted where they arise, before any shuffle.
     """
     seen = (rental.select("inventory_id", "customer_id").distinct()
             .join(inventory.select("inventory_id", "film_id"), "inventory_id").select("customer_id", "film_id").distinct())
-    pairs = (seen.join(seen.select("customer_id", F.col("film_id").alias("other_film_id")), "customer_id")
-             .where("film_id < other_film_id").groupBy("film_id", "other_film_id").agg(F.count(F.lit(1)).alias("customers")))
+    blocks = seen.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / block_size).alias("blocks"))
+    dealt = seen.join(blocks, "customer_id").withColumn("block", F.pmod(F.xxhash64("film_id"), F.col("blocks")))
+    lower = dealt.select("customer_id", F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"),
+                         F.col("film_id").alias("a"))
+    upper = dealt.select("customer_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("block"))).alias("low"),
+                         F.col("block").alias("high"), F.col("film_id").alias("b"))
+    pairs = (lower.join(upper, ["customer_id", "low", "high"]).where("low < high or a < b")
+             .groupBy(F.least("a", "b").alias("film_id"), F.greatest("a", "b").alias("other_film_id"))
+             .agg(F.count(F.lit(1)).alias("customers")))
     both = pairs.unionByName(pairs.select(F.col("other_film_id").alias("film_id"), F.col("film_id").alias("other_film_id"), "customers"))
     return top_k_per_group(both, ["film_id"], [F.desc("customers"), F.asc("other_film_id")], k).select(
         "film_id", "rank", "other_film_id", "customers")

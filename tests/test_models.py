@@ -66,6 +66,17 @@ def test_demand_forecast_definition(spark):
         assert abs(got[fid] - num / den) < 1e-9
 
 
+def test_models_without_rentals(spark, tmp_path):
+    rental, inventory, film = tables.load_many(spark, os.path.join(data_root(), "sf0.001"), "rental", "inventory", "film")
+    none = rental.where("false")
+    features = models.late_return_features(none, inventory, film)
+    assert models.train_and_score(features, str(tmp_path / "model")).collect() == []
+    found = models.weekly_demand_forecast(none, inventory, film)
+    assert found.columns == models.weekly_demand_forecast(rental, inventory, film).columns
+    assert found.count() == film.count()
+    assert {tuple(r)[1:] for r in found.collect()} == {(None, 0.0, 0, 0)}
+
+
 def pd_timedelta_days(days):
     import pandas as pd
     return pd.to_timedelta(days, unit="D")

@@ -56,3 +56,15 @@ def test_open_ranges_lie_between_complete_days(spark):
     responses = spark.createDataFrame(rows, "fetch_id long, source string, ds string, page int, status int, fetched_at timestamp_ntz, body string")
     found = sorted(tuple(r) for r in api_ingest.open_extract_ranges(responses).collect())
     assert found == [("shop", dt.date(2022, 8, 1), dt.date(2022, 8, 2), 1, 1), ("shop", dt.date(2022, 8, 3), dt.date(2022, 8, 6), 3, 1)]
+
+
+def test_films_rented_together_with_a_busy_customer(spark):
+    films = {customer: [f for f in range(40) if f % step == 0] for customer, step in [(1, 1), (2, 2), (3, 3), (4, 20)]} | {5: [7], None: [1, 2]}
+    inventory = spark.createDataFrame([(f, f, 1) for f in range(40)], "inventory_id long, film_id long, store_id long")
+    rows = [(0, customer, f, at(1), None) for customer, own in films.items() for f in own for _ in range(2)]
+    counts = {f: sorted((-n, o) for o in range(40) if o != f and (n := sum(
+        f in own and o in own for customer, own in films.items() if customer)))[:5] for f in range(40)}
+    expected = {(f, rank, o, -n) for f, best in counts.items() for rank, (n, o) in enumerate(best, 1)}
+    for block_size in (3, 1000):
+        found = rental_stock.films_rented_together(spark.createDataFrame(rows, RENTAL), inventory, k=5, block_size=block_size)
+        assert sorted(map(tuple, found.collect())) == sorted(expected)
