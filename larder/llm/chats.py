@@ -75,19 +75,23 @@ def read_reply(reply: Column) -> Column:
 
 
 def format_digests(turns: DataFrame) -> DataFrame:
-    """Per conversation, digests of what the formatted text and its trained parts say.
+    """Per conversation, digests of what its examples say when they are read back.
 
-    ``turns_sha256`` covers role and text of every turn; ``loss_chars`` and ``loss_sha256`` cover the
-    replies of all examples, in order.
+    The text of a conversation is the context and reply of its last example and the turns after it;
+    ``turns_sha256`` covers role and text of every turn in it.  ``loss_chars`` and ``loss_sha256``
+    cover the replies of all examples, in order.  A conversation without an assistant turn has no
+    example, so its text is that of its turns, and its loss is empty.
     """
     chats = conversations(turns)
-    read = read_turns(formatted(F.col("turns")))
-    whole = chats.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(F.transform(
-        read, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256).alias("turns_sha256"),
-        F.length(formatted(F.col("turns"))).cast("long").alias("formatted_chars"))
-    replies = examples(chats).groupBy("conv_id").agg(F.array_join(F.transform(F.array_sort(F.collect_list(
-        F.struct("position", read_reply(F.col("reply")).alias("text")))), lambda r: r["text"]), "").alias("loss"))
-    loss = F.coalesce("loss", F.lit(""))
-    return whole.join(replies.withColumnRenamed("conv_id", "_conv"), F.col("conv_id").eqNullSafe(F.col("_conv")), "left").select(
-        "conv_id", "n_turns", "turns_sha256", F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars")
+    found = examples(chats).groupBy("conv_id").agg(
+        F.max_by(F.struct("position", F.concat("context", "reply", F.lit("\n")).alias("text")), "position").alias("last"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", read_reply(F.col("reply")).alias("text")))),
+                                 lambda r: r["text"]), "").alias("loss")).withColumnRenamed("conv_id", "_conv")
+    rest = formatted(F.slice("turns", F.coalesce(F.col("last.position") + 2, F.lit(1)), F.greatest(F.size("turns"), F.lit(1))))
+    text, loss = F.concat(F.coalesce("last.text", F.lit("")), rest), F.coalesce("loss", F.lit(""))
+    said = F.transform(read_turns(F.col("text")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (chats.join(found, F.col("conv_id").eqNullSafe(F.col("_conv")), "left")
+            .select("conv_id", text.alias("text"), loss.alias("loss"))
+            .select("conv_id", F.size(said).cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+                    F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+                    F.length("text").cast("long").alias("formatted_chars")))
