@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from larder.plans.api_ingest import TEXT_FIELDS, checked_records, clear_emptied, page_records
 from larder.sources import tables as io
 from larder.sources.avro import AVRO_FORMAT, avro_record_schema, write_avro
-from larder.sources.files import plain_path
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +29,14 @@ STAGED_COLUMNS = [*KEY, *TEXT_FIELDS, "price"]
 
 
 def read_folder_files(spark: SparkSession, raw_root: str) -> DataFrame:
-    """(source, ds, file_name, body) of the ``.json`` files that lie directly in a folder ``<source>/<ds>``."""
-    path = plain_path(F.col("_metadata.file_path"))
-    parts = F.split(F.substring_index(path, raw_root.rstrip("/").split("://")[-1].removeprefix("file:") + "/", -1), "/")
-    return (spark.read.text(raw_root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-            .select(parts.alias("parts"), "value").where(F.size("parts") == 3)
-            .select(*[F.col("parts")[i].alias(c) for i, c in enumerate(KEY[:3])], F.col("value").alias("body")))
+    """(source, ds, file_name, body) of the ``.json`` files that lie directly in a folder ``<source>/<ds>``.
+
+    Without ``body``, the files are listed but not opened.
+    """
+    parts = F.split(F.substring_index("path", raw_root.rstrip("/").split("://")[-1].removeprefix("file:") + "/", -1), "/")
+    return (spark.read.format("binaryFile").load(raw_root, recursiveFileLookup=True, pathGlobFilter="*.json")
+            .select(parts.alias("parts"), "content").where(F.size("parts") == 3)
+            .select(*[F.col("parts")[i].alias(c) for i, c in enumerate(KEY[:3])], F.col("content").cast("string").alias("body")))
 
 
 def convert_folders(spark: SparkSession, raw_root: str, staging_root: str, folders: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -55,22 +56,20 @@ def convert_folders(spark: SparkSession, raw_root: str, staging_root: str, folde
     else:
         asked = files.select("source", "ds").distinct()
     checked = checked_records(page_records(files, KEY[:3]), KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    faults = checked.where("reason is not null").select(*KEY, "field", "reason").hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        faults = checked.where("reason is not null").select(*KEY, "field", "reason")
+        faults.count()  # Reads all files once, before two sides of a join ask for them at the same time.
         converted = asked.join(faults, ["source", "ds"], "left_anti")
         records = checked.join(faults, ["source", "ds"], "left_anti").select(*STORED_COLUMNS)
         write_avro(records, staging_root + "/records", FILE_AVRO_SCHEMA, partition_by=["ds", "source"])
-        clear_emptied(_stored(spark, staging_root), converted, records, AVRO_FORMAT)
+        clear_emptied(spark, staging_root + "/records", converted, records, AVRO_FORMAT)
         io.replace(faults, staging_root + "/failed")
         for r in read_failed(spark, staging_root).select("source", "ds").distinct().toLocalIterator():
             log.error("folder %s/%s was not converted; its faults are listed in %s/failed", r.source, r.ds, staging_root)
     finally:
+        faults.unpersist()
         checked.unpersist()
-    return _stored(spark, staging_root).select(*STAGED_COLUMNS)
-
-
-def _stored(spark: SparkSession, staging_root: str) -> DataFrame:
-    return spark.read.format(AVRO_FORMAT).schema(STORED_SCHEMA).load(staging_root + "/records")
+    return spark.read.format(AVRO_FORMAT).schema(STORED_SCHEMA).load(staging_root + "/records").select(*STAGED_COLUMNS)
 
 
 def read_failed(spark: SparkSession, staging_root: str) -> DataFrame:

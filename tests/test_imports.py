@@ -1,6 +1,7 @@
 """Imports from files: wrapped snapshots and folders of JSON arrays.  All records are made up for the tests."""
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -73,6 +74,21 @@ def test_bad_folder_fails_alone_and_keeps_its_earlier_records(spark):
         assert failed == {("b", "sales_2.json"), ("b", "sales_3.json"), ("d", "sales_1.json")}
 
 
+def test_a_folder_of_many_files_gets_one_staging_file(spark):
+    root = new_run_dir(spark, "t-folders")
+    raw, staging = root + "/raw", root + "/staging"
+    for shop in ("a", "b"):
+        for page in range(40):
+            save(raw, f"{shop}/2022-08-09/sales_{page}.json", [SALE])
+    assert json_folders.convert_folders(spark, raw, staging).count() == 80
+    staged = {shop: glob.glob(f"{staging}/records/ds=2022-08-09/source={shop}/*.avro".removeprefix("file:")) for shop in ("a", "b")}
+    assert {shop: len(files) for shop, files in staged.items()} == {"a": 1, "b": 1}
+    for page in range(40):
+        save(raw, f"a/2022-08-09/sales_{page}.json", [])
+    assert {r.source for r in json_folders.convert_folders(spark, raw, staging).collect()} == {"b"}
+    assert glob.glob(f"{staging}/records/ds=2022-08-09/source=a/*.avro".removeprefix("file:")) == []
+
+
 def test_only_the_folders_asked_for(spark):
     root = new_run_dir(spark, "t-folders")
     save(root, "raw/a/2022-08-09/sales_1.json", [SALE])
