@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,29 +56,62 @@ def film_stockouts(inventory: DataFrame, rental: DataFrame, as_of: dt.datetime =
         (F.coalesce("micros", F.lit(0)) / F.lit(3_600_000_000.0)).alias("stockout_hours"))
 
 
-def films_rented_together(rental: DataFrame, inventory: DataFrame, k: int = 10, block_size: int = 1000) -> DataFrame:
+def films_rented_together(rental: DataFrame, inventory: DataFrame, k: int = 10, block_size: int = 2_000_000) -> DataFrame:
     """For every film, the ``k`` other films that most of its customers have rented too.
 
-    A customer counts once per film.  The films of a busy customer, such as a house account, are dealt
-    into blocks of about ``block_size``, and every two blocks meet under a key of their own, so no task
-    has to pair all of them.  Pairs are counted where they arise, before any shuffle.
+    A customer counts once per film.  Films are dealt into blocks of about ``block_size`` rentals, and every
+    block meets every other in a task of its own, which counts all shared customers of one film at a time
+    and passes on its ``k`` best.  So pairs of films, most of which share a single busy customer, are
+    counted where they arise and never become rows.
     """
+    blocks = rental.count() // block_size + 1
     seen = (rental.select("inventory_id", "customer_id").distinct()
-            .join(inventory.select("inventory_id", "film_id"), "inventory_id").select("customer_id", "film_id").distinct())
-    blocks = seen.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / block_size).alias("blocks"))
-    dealt = seen.join(blocks, "customer_id").withColumn("block", F.pmod(F.xxhash64("film_id"), F.col("blocks")))
-    lower = dealt.select("customer_id", F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"),
-                         F.col("film_id").alias("a"))
-    upper = dealt.select("customer_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("block"))).alias("low"),
-                         F.col("block").alias("high"), F.col("film_id").alias("b"))
-    pairs = (lower.join(upper, ["customer_id", "low", "high"]).where("low < high or a < b")
-             .groupBy(F.least("a", "b").alias("film_id"), F.greatest("a", "b").alias("other_film_id"))
-             .agg(F.count(F.lit(1)).alias("customers")))
-    both = pairs.unionByName(pairs.select(F.col("other_film_id").alias("film_id"), F.col("film_id").alias("other_film_id"), "customers"))
-    return top_k_per_group(both, ["film_id"], [F.desc("customers"), F.asc("other_film_id")], k).select(
+            .join(inventory.select("inventory_id", "film_id"), "inventory_id").select("customer_id", "film_id")
+            .where("customer_id is not null and film_id is not null").distinct()
+            .withColumn("block", F.pmod(F.xxhash64("film_id"), F.lit(blocks))))
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
+    films = (seen.groupBy("film_id", F.col("block").alias("low")).agg(F.collect_list("customer_id").alias("customers"))
+             .select("low", every_block.alias("high"), "film_id", "customers"))
+    others = (seen.groupBy("customer_id", F.col("block").alias("high")).agg(F.collect_list("film_id").alias("films"))
+              .select(every_block.alias("low"), "high", "customer_id", "films"))
+    film_type = inventory.schema["film_id"].dataType.simpleString()
+    best = films.groupBy("low", "high").cogroup(others.groupBy("low", "high")).applyInPandas(
+        lambda left, right: most_shared(left, right, k), f"film_id {film_type}, other_film_id {film_type}, customers bigint")
+    return top_k_per_group(best, ["film_id"], [F.desc("customers"), F.asc("other_film_id")], k).select(
         "film_id", "rank", "other_film_id", "customers")
 
 
+def most_shared(films: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Per film of ``films`` (film_id, customers), the ``k`` films of ``others`` (customer_id, films) with most
+    customers in common; of equal ones, those with the lowest ids."""
+    found = []
+    if len(films) and len(others):
+        others = others.sort_values("customer_id")
+        known = others["customer_id"].to_numpy()
+        ids, places = np.unique(np.concatenate(others["films"].to_list()), return_inverse=True)
+        rented = np.split(places, np.cumsum(others["films"].map(len))[:-1])
+        for film, customers in zip(films["film_id"], films["customers"]):
+            at = np.minimum(np.searchsorted(known, customers), len(known) - 1)
+            at = at[known[at] == customers]
+            if not len(at):
+                continue
+            shared = np.bincount(np.concatenate([rented[i] for i in at]), minlength=len(ids))
+            own = np.searchsorted(ids, film)
+            if own < len(ids) and ids[own] == film:
+                shared[own] = 0
+            for least in (8, 4, 2, 1):  # Most films share a customer or two; look at them only if needed.
+                some = np.flatnonzero(shared >= least)
+                if len(some) >= k:
+                    counts = shared[some]
+                    last = np.partition(counts, -k)[-k]
+                    more = some[counts > last]
+                    some = np.concatenate([more, some[counts == last][:k - len(more)]])
+                    break
+            found.append((np.full(len(some), film), ids[some], shared[some]))
+    columns = [np.concatenate(c) for c in zip(*found)] or [np.array([], "int64")] * 3
+    return pd.DataFrame(dict(zip(["film_id", "other_film_id", "customers"], columns)))
+
+
 def late_fees(rental: DataFrame, inventory: DataFrame, film: DataFrame, late_fee_rate: DataFrame,
               as_of: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
     """Fee of every overdue rental: full days late, at the rate its store had when the rental began.

@@ -68,3 +68,14 @@ def test_films_rented_together_with_a_busy_customer(spark):
     for block_size in (3, 1000):
         found = rental_stock.films_rented_together(spark.createDataFrame(rows, RENTAL), inventory, k=5, block_size=block_size)
         assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_films_rented_together_makes_no_rows_of_pairs(spark):
+    # One customer has rented 3000 films: nine million pairs, of which ten a film are wanted.
+    films = spark.range(3000).select(F.col("id").alias("inventory_id"), F.col("id").alias("film_id"), F.lit(1).alias("store_id"))
+    rental = films.select("inventory_id", F.lit(1).cast("long").alias("customer_id"))
+    found = rental_stock.films_rented_together(rental, films)
+    joins = [line for line in str(found._jdf.queryExecution().optimizedPlan()).splitlines() if "Join " in line]
+    assert joins and all("inventory_id" in line for line in joins)  # rentals meet their films, not films each other
+    rows = {(r.film_id, r.rank): (r.other_film_id, r.customers) for r in found.collect()}
+    assert rows == {(f, rank): (o, 1) for f in range(3000) for rank, o in enumerate([o for o in range(11) if o != f][:10], 1)}
