@@ -33,10 +33,10 @@ def finished_pairs(spark: SparkSession, store: str) -> DataFrame:
 def fetch_to_staging(spark: SparkSession, pairs: DataFrame, store: str, **api_options: str) -> DataFrame:
     """Fetch the (source, ds) of ``pairs`` that are not finished, stage their records, and report on all of ``pairs``.
 
-    ``api_options`` go to the ``paged_sales_api`` source, which fetches every shop-day in a task of its own.
+    ``api_options`` go to the ``paged_sales_api`` source, which fetches shop-days in parallel.
     """
     pairs = pairs.select(*PAIR).distinct()
-    wanted = [list(r) for r in pairs.join(finished_pairs(spark, store), PAIR, "left_anti").orderBy(*PAIR).collect()]
+    wanted = [list(r) for r in pairs.join(finished_pairs(spark, store), PAIR, "left_anti").orderBy("ds", "source").collect()]
     if wanted:
         responses = fetch_to_log(spark, f"{store}/responses", pairs=json.dumps(wanted), **api_options)
         complete = extract_outcomes(responses).where("ok").select(*PAIR)

@@ -6,8 +6,8 @@ per HTTP response in the response-log shape the ingestion jobs read::
 
     fetch_id bigint, source string, ds string, page int, status int, fetched_at timestamp_ntz, body string
 
-Each (shop, day) pair is one input partition, so executors fetch days in parallel while the
-pages of one day stay in order.  Options:
+Executors fetch (shop, day) pairs in parallel while the pages of one day stay in order.  Each pair is an
+input partition of its own, unless there are more than ``max_tasks``; then each partition gets several.  Options:
 
 * ``sources`` -- comma-separated shop endpoint names; ``dates`` -- comma-separated days, or
   ``start`` / ``end`` for the half-open range ``[start, end)``.  Instead of these, ``pairs`` -- a JSON
@@ -15,6 +15,7 @@ pages of one day stay in order.  Options:
 * ``url`` -- template with ``{source}``, ``{ds}`` and ``{page}`` (HTTP transport).
 * ``token_env`` -- name of the environment variable holding the API token on the executors,
   sent as the ``Authorization`` header.
+* ``max_tasks`` (1000) -- most input partitions of a read.
 * ``end_status`` (404), ``timeout`` seconds (30).  Pages are read until a status other than 200.
 * ``transport`` -- ``http`` (default) or ``file``: ``root`` then holds recorded responses as
   ``<root>/<source>/<ds>/<page>.json`` with an optional ``<page>.status`` file (default 200); a
@@ -35,9 +36,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 SCHEMA = "fetch_id bigint, source string, ds string, page int, status int, fetched_at timestamp_ntz, body string"
 
 
-class _Extract(InputPartition):
-    def __init__(self, source: str, ds: str):
-        self.source, self.ds = source, ds
+class _Extracts(InputPartition):
+    def __init__(self, pairs: list[tuple[str, str]]):
+        self.pairs = pairs
 
 
 def _days(options) -> list[str]:
@@ -82,11 +83,19 @@ class PagedApiReader(DataSourceReader):
 
     def partitions(self):
         if self.options.get("pairs"):
-            return [_Extract(source, ds) for source, ds in json.loads(self.options["pairs"])]
-        sources = [s.strip() for s in self.options["sources"].split(",") if s.strip()]
-        return [_Extract(s, d) for s in sources for d in _days(self.options)]
-
-    def read(self, partition: _Extract):
+            pairs = [(source, ds) for source, ds in json.loads(self.options["pairs"])]
+        else:
+            sources = [s.strip() for s in self.options["sources"].split(",") if s.strip()]
+            pairs = [(s, d) for s in sources for d in _days(self.options)]
+        # Neighbours stay together, so pairs sorted by day give each task few days to write.
+        tasks = min(len(pairs), int(self.options.get("max_tasks", 1000)))
+        return [_Extracts(pairs[i * len(pairs) // tasks:(i + 1) * len(pairs) // tasks]) for i in range(tasks)]
+
+    def read(self, partition: _Extracts):
+        for source, ds in partition.pairs:
+            yield from self._read_pair(source, ds)
+
+    def _read_pair(self, source: str, ds: str):
         opts = self.options
         missing_status = int(opts.get("missing_status", opts.get("end_status", 404)))
         timeout = float(opts.get("timeout", 30))
@@ -96,13 +105,12 @@ class PagedApiReader(DataSourceReader):
             headers["Authorization"] = os.environ[opts["token_env"]]
         for page in itertools.count(1):
             if transport == "file":
-                status, body = _file_get(opts["root"], partition.source, partition.ds, page, missing_status)
+                status, body = _file_get(opts["root"], source, ds, page, missing_status)
             else:
-                url = opts["url"].format(source=partition.source, ds=partition.ds, page=page)
+                url = opts["url"].format(source=source, ds=ds, page=page)
                 status, body = _http_get(url, headers, timeout)
             at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            yield (_fetch_id(partition.source, partition.ds, page, at), partition.source, partition.ds,
-                   page, status, at, body)
+            yield _fetch_id(source, ds, page, at), source, ds, page, status, at, body
             if status != 200:
                 return
 
@@ -133,7 +141,8 @@ def fetch_to_log(spark, log_path: str, **options):
     """
     register(spark)
     reader = spark.read.format(PagedApiDataSource.name())
-    for key, value in options.items():
+    # Starting a task takes longer than many a small shop-day: a few tasks per core are enough.
+    for key, value in {"max_tasks": max(100, 4 * spark.sparkContext.defaultParallelism), **options}.items():
         reader = reader.option(key, value)
     run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     reader.load().withColumn("run", F.lit(run)).write.mode("append").partitionBy("run", "ds").parquet(log_path)

@@ -39,6 +39,18 @@ def test_pages_until_end_status_and_errors_stop(spark):
     assert landed == [("shop-a", 1, 3), ("shop-a", 2, 1)]
 
 
+def test_many_shop_days_share_tasks(spark):
+    root = tempfile.mkdtemp(prefix="larder-api-")
+    shops = [f"shop-{i:02d}" for i in range(25)]
+    for shop in shops:
+        _record(root, shop, "2022-08-09", 1, [])
+    register(spark)
+    responses = (spark.read.format("paged_sales_api").option("transport", "file").option("root", root).option("max_tasks", 4)
+                 .option("pairs", json.dumps([[shop, "2022-08-09"] for shop in shops])).load())
+    assert responses.rdd.getNumPartitions() == 4
+    assert sorted((r.source, r.page, r.status) for r in responses.collect()) == [(s, p, 200 if p == 1 else 404) for s in shops for p in (1, 2)]
+
+
 def test_fetch_to_staging_asks_no_finished_pair_again(spark):
     root = tempfile.mkdtemp(prefix="larder-api-")
     # Made-up shop responses for the test.
