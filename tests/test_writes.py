@@ -294,3 +294,13 @@ def test_types_hold_every_value_exactly(spark):
     rows = list(zip(*[[*v, *[None] * (width - len(v))] for v in values.values()]))
     found = exact_types(spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in values)))
     assert found == {c: (c.strip(), sum(x is not None for x in v)) for c, v in values.items()}
+
+
+def test_small_partitions_are_written_by_several_tasks(spark):
+    path = new_run_dir(spark, "t-small") + "/t"
+    rows = spark.range(60).select((F.col("id") % 30).alias("day"), "id")
+    io.overwrite_small_partitions(rows, path, ["day"])
+    files = spark.read.parquet(path).select("day", F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).alias("task")).distinct().collect()
+    assert len(files) == 30 and len({r.task for r in files}) > 1
+    io.overwrite_small_partitions(rows.where("day = 3 and id > 3"), path, ["day"])
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [i for i in range(60) if i != 3]
