@@ -164,7 +164,7 @@ def _sum_blocks(final: bool):
 
 def _inputs(tables, depth: int, slots: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
     """The gate of each decision and the predictors' odds."""
-    odds = [table[slot] for table, slot in zip(tables, slots, strict=True)]
+    odds = [table.take(slot) for table, slot in zip(tables, slots, strict=True)]  # faster than table[slot]
     gate = min(depth, DEPTHS - 1) * 4 + 2 * (odds[-1] != 0) + (odds[-2] != 0)
     return gate, odds
 
@@ -233,7 +233,7 @@ def _score(model):
                 for i, o in enumerate(odds):
                     mixed += weights[:, i][gate] * o
                 np.clip(mixed, 0, 2 * LIMIT * STEPS, out=mixed)
-                spent[:len(mixed)] += flat[(gate * width + mixed.astype(np.int64)) * 2 + bit]
+                spent[:len(mixed)] += flat.take((gate * width + mixed.astype(np.int64)) * 2 + bit)
             cost = np.empty(len(spent))
             cost[order] = spent
             words, bounds = word_hashes(texts)
