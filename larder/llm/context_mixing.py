@@ -38,6 +38,8 @@ GATES = DEPTHS * 4
 STEPS, LIMIT = 16, 12
 #: Most words whose counts are broadcast.
 FREQUENT_WORDS = 250_000
+#: Bits of the number of byte sequences whose probabilities a task remembers.
+REMEMBERED = 20
 _END = 255  # never occurs in UTF-8
 
 
@@ -65,22 +67,31 @@ def prefix_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return length, node, bit
 
 
-def _decisions(texts: list[bytes], code):
-    """Yields (depth, positions, slots by order, bit) for all bytes of the texts and their ends.
+def _sequences(texts: list[bytes]) -> np.ndarray:
+    """Every byte of the texts and one end mark for each, text after text, with the bytes before it.
 
-    Positions count the bytes of each text and one end mark, text after text.  They come with the
-    longest codes first, so those with a decision at some depth are the first ones.
+    A sequence is one number, the earliest byte lowest.  All that the models say of a byte follows from it.
     """
-    length, node, bit = code
     pad = bytes([_END]) * max(ORDERS)
-    data = np.frombuffer(pad + pad.join([*texts, b""]), np.uint8)
-    sizes = np.array([len(t) + 1 for t in texts])
-    at = np.arange(sizes.sum()) + np.repeat(len(pad) + np.arange(len(texts)) * (len(pad) - 1), sizes)
-    order = np.argsort(int(length.max()) - length[data[at]].astype(np.uint8), kind="stable")
-    at, position = at[order], order
-    symbol = data[at]
+    data = pad + pad.join([*texts, b""])
+    starts = np.repeat(np.arange(len(texts)) * (len(pad) - 1), [len(t) + 1 for t in texts])
+    starts += np.arange(len(starts))
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[starts] & np.uint64(256**(len(pad) + 1) - 1)
+
+
+def _decisions(sequences: np.ndarray, code):
+    """Yields (depth, positions, slots by order, bit) for the last bytes of the sequences.
+
+    Positions come with the longest codes first, so those with a decision at some depth are the first ones.
+    """
+    length, node, bit = code
+    last = max(ORDERS)
+    symbol = sequences.view(np.uint8)[last::8]
+    position = np.argsort(int(length.max()) - length[symbol].astype(np.uint8), kind="stable")
+    data = sequences[position].view(np.uint8)
+    symbol = data[last::8]
     deeper = len(symbol) - np.cumsum(np.bincount(length[symbol], minlength=int(length.max()) + 1))
-    before = {k: data[at - k].astype(np.uint32) for k in range(1, max(ORDERS) + 1)}
+    before = {k: data[last - k::8].astype(np.uint32) for k in range(1, last + 1)}
     contexts = []
     for order in ORDERS:
         context = before[1].copy()
@@ -123,14 +134,16 @@ def _count_bits(code):
     """Counts of zeros and ones by predictor and slot, as compressed blocks."""
     def run(batches):
         tables = [np.zeros(2**(bits + 1), np.int32) for bits in ORDERS.values()]
-        for _, texts in text_slices(batches, limit=700_000):
-            found: list[list[np.ndarray]] = [[] for _ in tables]
-            for _, _, slots, bit in _decisions(texts, code.value):
-                for own, slot in zip(found, slots, strict=True):
-                    own.append(slot * np.uint32(2) + bit)
-            for table in tables:  # the slots of one predictor at a time are joined, counted and given up
-                own = np.concatenate(found.pop(0))
-                np.add(table, np.bincount(own, minlength=len(table)), out=table, casting="unsafe")
+        for _, texts in text_slices(batches, limit=4_000_000):
+            # Sequences recur often, so each is taken apart once with the number of its occurrences.
+            sequences, times = np.unique(_sequences(texts), return_counts=True)
+            times = times.astype(np.int32)
+            for start in range(0, len(sequences), 500_000):  # which bounds the memory where few recur
+                part = slice(start, start + 500_000)
+                for _, position, slots, bit in _decisions(sequences[part], code.value):
+                    own = times[part][position]
+                    for table, slot in zip(tables, slots, strict=True):
+                        np.add.at(table, slot * np.uint32(2) + bit, own)
         for number, table in enumerate(tables):
             for start in range(0, len(table), BLOCK):
                 part = table[start:start + BLOCK]
@@ -185,14 +198,15 @@ def _learn_mixer(model):
         curvature = np.tile(np.eye(_WIDTH) * 50, (GATES, 1, 1))
         outcomes = np.zeros((GATES, _BUCKETS, 2))
         for _, texts in text_slices(batches, limit=100_000):
-            for depth, _, slots, bit in _decisions(texts, code):
+            for depth, _, slots, bit in _decisions(_sequences(texts), code):
                 gate, odds = _inputs(tables, depth, slots)
-                for g in np.unique(gate):
-                    own = gate == g
-                    x = np.stack([*[o[own] / STEPS for o in odds], np.ones(own.sum())], axis=1)
+                for g in np.flatnonzero(np.bincount(gate)):
+                    own = np.flatnonzero(gate == g)
+                    x = np.stack([*[o[own] / STEPS for o in odds], np.ones(len(own))], axis=1)
                     mixed = np.clip(x @ weights[g], -LIMIT, LIMIT)
                     p = 1 / (1 + np.exp(-mixed))
-                    np.add.at(outcomes[g], (np.rint(mixed).astype(int) + LIMIT, bit[own]), 1)
+                    bucket = (np.rint(mixed).astype(int) + LIMIT) * 2 + bit[own]
+                    outcomes[g] += np.bincount(bucket, minlength=2 * _BUCKETS).reshape(-1, 2)
                     curvature[g] += (x * (p * (1 - p))[:, None]).T @ x
                     weights[g] += np.linalg.solve(curvature[g], x.T @ (bit[own] - p))
         values = np.concatenate([curvature.ravel(), np.einsum("gij,gj->gi", curvature, weights).ravel(), outcomes.ravel()])
@@ -216,26 +230,49 @@ def _costs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return weights, np.log10(np.stack([1 - p, p], axis=-1)).astype(np.float32)
 
 
+def _coster(code, tables, weights, costs):
+    """A function from sequences to the log10 probabilities of their last bytes.
+
+    The models no longer change, so it remembers the sequences that it met last and works out only others.
+    """
+    weights, flat = weights.astype(np.float32), costs.ravel()
+    width = np.int64(costs.shape[1])
+    offset = weights[:, -1] * np.float32(STEPS) + np.float32(LIMIT * STEPS + 0.5)
+    weights = weights[:, :-1].T.copy().T
+    known, remembered = np.full(2**REMEMBERED, 2**64 - 1, np.uint64), np.zeros(2**REMEMBERED)
+
+    def work_out(sequences: np.ndarray) -> np.ndarray:
+        spent = np.zeros(len(sequences))
+        for depth, position, slots, bit in _decisions(sequences, code):
+            gate, odds = _inputs(tables, depth, slots)
+            order = position if depth == 0 else order
+            mixed = offset[gate]
+            for i, o in enumerate(odds):
+                mixed += weights[:, i][gate] * o
+            np.clip(mixed, 0, 2 * LIMIT * STEPS, out=mixed)
+            spent[:len(mixed)] += flat.take((gate * width + mixed.astype(np.int64)) * 2 + bit)
+        cost = np.empty(len(spent))
+        cost[order] = spent
+        return cost
+
+    def run(sequences: np.ndarray) -> np.ndarray:
+        place = ((sequences * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - REMEMBERED)).view(np.int64)
+        cost = remembered.take(place)
+        new = np.flatnonzero(known.take(place) != sequences)
+        if len(new):
+            cost[new] = work_out(sequences[new])
+            known[place[new]], remembered[place[new]] = sequences[new], cost[new]
+        return cost
+    return run
+
+
 def _score(model):
     def run(batches):
-        code, tables, weights, costs, keys, logs = model.value
-        weights, flat = weights.astype(np.float32), costs.ravel()
-        width = np.int64(costs.shape[1])
-        offset = weights[:, -1] * np.float32(STEPS) + np.float32(LIMIT * STEPS + 0.5)
-        weights = weights[:, :-1].T.copy().T
-        for batch, texts in text_slices(batches):
+        *mixer, keys, logs = model.value
+        costs = _coster(*mixer)
+        for batch, texts in text_slices(batches, limit=250_000):
             sizes = np.array([len(t) + 1 for t in texts])
-            spent = np.zeros(sizes.sum())
-            for depth, position, slots, bit in _decisions(texts, code):
-                gate, odds = _inputs(tables, depth, slots)
-                order = position if depth == 0 else order
-                mixed = offset[gate]
-                for i, o in enumerate(odds):
-                    mixed += weights[:, i][gate] * o
-                np.clip(mixed, 0, 2 * LIMIT * STEPS, out=mixed)
-                spent[:len(mixed)] += flat.take((gate * width + mixed.astype(np.int64)) * 2 + bit)
-            cost = np.empty(len(spent))
-            cost[order] = spent
+            cost = costs(_sequences(texts))
             words, bounds = word_hashes(texts)
             at = np.minimum(np.searchsorted(keys, words), max(len(keys) - 1, 0))
             frequent = keys[at] == words if len(keys) else np.zeros(len(words), bool)

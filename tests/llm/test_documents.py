@@ -2,7 +2,9 @@
 
 import itertools
 import re
+import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
@@ -206,6 +208,52 @@ def test_text_scores_prefer_familiar_texts(spark):
     assert context_mixing.score(docs.where("apart"), "apart").count() == 23
 
 
+def test_text_scores_take_recurring_sequences_apart_once(monkeypatch):
+    """Bytes that follow the same bytes are counted and scored together, with the results of one by one."""
+    import numpy as np
+    import pyarrow as pa
+
+    texts = ["the house and the thing " * 40, "\0" * 9, "", "größe " * 30, "the house"]
+    size = sum(len(t.encode()) + 1 for t in texts)
+    random = np.random.default_rng(1)
+    code = context_mixing.prefix_code(np.bincount(np.frombuffer("".join(texts).encode(), np.uint8), minlength=256))
+    tables = [random.integers(-127, 128, 2**bits, np.int8) for bits in context_mixing.ORDERS.values()]
+    weights = np.full((context_mixing.GATES, len(tables) + 1), 0.2)
+    costs = -random.random((context_mixing.GATES, 2 * context_mixing.LIMIT * context_mixing.STEPS + 1, 2)).astype(np.float32)
+    taken, decisions = [], context_mixing._decisions
+
+    def watched(*args):
+        for step in decisions(*args):
+            taken.append(len(step[1]) if step[0] == 0 else 0)
+            yield step
+
+    def run(step, *value, batches):
+        taken.clear()
+        rows = [pa.RecordBatch.from_pydict({"id": range(len(b)), "held_out": [False] * len(b), "text": b}) for b in batches]
+        return list(step(SimpleNamespace(value=value[0] if len(value) == 1 else value))(iter(rows)))
+
+    def counts(batches):
+        blocks = run(context_mixing._count_bits, code, batches=batches)
+        return {b["block"][0].as_py(): np.frombuffer(zlib.decompress(b["data"][0].as_py()), np.int32) for b in blocks}
+
+    def scores(batches):
+        found = run(context_mixing._score, code, tables, weights, costs, np.zeros(0, np.uint64), np.zeros(0), batches=batches)
+        return [score for b in found for score in b["score"].to_pylist()]
+
+    monkeypatch.setattr(context_mixing, "_decisions", watched)
+    together = counts([texts])
+    assert sum(taken) < size / 5
+    singly = [counts([[t]]) for t in texts]
+    assert together.keys() == {block for one in singly for block in one}
+    assert all((values == sum(one.get(block, 0) for one in singly)).all() for block, values in together.items())
+    length = code[0][np.frombuffer(b"\xff".join([*(t.encode() for t in texts), b""]), np.uint8)].sum()
+    assert sum(int(values.sum()) for values in together.values()) == length * len(tables)
+
+    again = scores([texts] * 3)
+    assert sum(taken) == size  # the first batch only
+    assert again == pytest.approx([scores([[t]])[0] for t in texts] * 3, rel=1e-12)
+
+
 def test_text_scores_are_probabilities():
     """The decisions of a prefix code spell every byte in one way only."""
     import numpy as np
